@@ -1,0 +1,2 @@
+-- DuckDB reference for coach_scorecard; runs after the season view CTEs.
+SELECT * FROM coach_scorecard

@@ -1,0 +1,2 @@
+-- DuckDB reference for competitor_dim; runs after the season view CTEs.
+SELECT * FROM competitor_dim

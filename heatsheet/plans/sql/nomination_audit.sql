@@ -1,0 +1,2 @@
+-- DuckDB reference for nomination_audit; runs after the season view CTEs.
+SELECT * FROM nomination_audit

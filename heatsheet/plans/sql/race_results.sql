@@ -1,0 +1,2 @@
+-- DuckDB reference for race_results; runs after the season view CTEs.
+SELECT * FROM race_results

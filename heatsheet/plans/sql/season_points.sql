@@ -1,0 +1,2 @@
+-- DuckDB reference for season_points; runs after the season view CTEs.
+SELECT * FROM season_points

@@ -1,0 +1,2 @@
+-- DuckDB reference for weekly_trends; runs after the season view CTEs.
+SELECT * FROM weekly_trends
