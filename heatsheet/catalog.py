@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatsheet.plans import reports
+from heatsheet.plans import checks, jobs, repairs, reports
 from heatsheet.plans import season as views
 from heatsheet.plans.season import Season
+from heatsheet.sources import csv
+from heatsheet.sources.tables import work_dir
+from heatsheet.spec import SPECS
 
 
 def _season(spark: SparkSession, tables_dir: str) -> Season:
@@ -159,3 +162,117 @@ def nomination_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nomination_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.nomination_orphans(_season(spark, tables_dir))
+
+
+# checks and audits -------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.check_not_null(_season(spark, tables_dir))
+
+
+def check_allowed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.check_allowed_values(_season(spark, tables_dir))
+
+
+def check_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.check_range(_season(spark, tables_dir))
+
+
+def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.check_primary_key(_season(spark, tables_dir))
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.check_unique(_season(spark, tables_dir))
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.check_foreign_keys(_season(spark, tables_dir))
+
+
+def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.constraint_audit(_season(spark, tables_dir))
+
+
+def row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.row_count_audit(_season(spark, tables_dir))
+
+
+def orphan_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.orphan_count(_season(spark, tables_dir))
+
+
+def empty_slot_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.empty_slot_count(_season(spark, tables_dir))
+
+
+def unmatched_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.unmatched_entities(_season(spark, tables_dir))
+
+
+def attribute_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.attribute_mismatch(_season(spark, tables_dir))
+
+
+def group_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.group_roster(_season(spark, tables_dir))
+
+
+# cleaning ------------------------------------------------------------------------
+
+
+def normalize_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repairs.normalize_id_report(_season(spark, tables_dir))
+
+
+def normalize_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repairs.normalize_date_report(_season(spark, tables_dir))
+
+
+def normalize_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repairs.normalize_time_report(_season(spark, tables_dir))
+
+
+def null_out_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repairs.null_out_duplicates_report(_season(spark, tables_dir))
+
+
+def dedupe_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repairs.dedupe_keep_first_report(_season(spark, tables_dir))
+
+
+def repair_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repairs.repair_audit(_season(spark, tables_dir))
+
+
+# jobs with stored outputs (under the session's shared checkpoint folder) -------------
+
+
+def season_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.season_extract(spark, tables_dir, work_dir(spark, "heatsheet", "season", "cleaned"))
+
+
+def season_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.season_load(spark, _season(spark, tables_dir), work_dir(spark, "heatsheet", "season", "published"))
+
+
+def mart_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.mart_export(spark, _season(spark, tables_dir), work_dir(spark, "heatsheet", "season", "mart"))
+
+
+def season_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.season_refresh(spark, tables_dir, work_dir(spark, "heatsheet", "refresh"))
+
+
+def weekly_incremental_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    season = _season(spark, tables_dir)
+    root = work_dir(spark, "heatsheet", "weekly_fact", jobs.input_fingerprint(spark, tables_dir))
+    return jobs.weekly_incremental_publish(spark, season, root, jobs.season_weeks(season))
+
+
+def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    columns = SPECS["race_lanes"].column_names
+    path = work_dir(spark, "heatsheet", "csv", "race_lanes")
+    csv.csv_sink(_season(spark, tables_dir).cleaned["race_lanes"], path, columns)
+    return csv.read_csv_text(spark, path, columns)

@@ -24,7 +24,17 @@ def season_views_sql() -> str:
     return text.replace("'{nd_digits}'", f"'{nd}'").replace("'{ascii_digits}'", f"'{ascii_}'")
 
 
+def _body(name: str) -> str:
+    """A report's query; ``/*include other*/`` pulls in another report's query."""
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    while "/*include " in text:
+        start = text.index("/*include ")
+        end = text.index("*/", start)
+        text = text[:start] + _body(text[start + len("/*include ") : end].strip()) + text[end + 2 :]
+    return text
+
+
 def season_sql(name: str) -> str:
     """One complete DuckDB statement computing report ``name`` from the raw season tables."""
-    body = (SQL_DIR / f"{name}.sql").read_text()
+    body = _body(name)
     return f"WITH {season_views_sql()}\nSELECT * FROM (\n{body}\n) AS report"

@@ -1,0 +1,7 @@
+-- DuckDB reference for mart_export; runs after the season view CTEs.
+SELECT 'race_results' AS view_name, CAST(COUNT(*) AS BIGINT) AS rows FROM race_results
+UNION ALL SELECT 'competitor_dim', CAST(COUNT(*) AS BIGINT) FROM competitor_dim
+UNION ALL SELECT 'season_points', CAST(COUNT(*) AS BIGINT) FROM season_points
+UNION ALL SELECT 'weekly_trends', CAST(COUNT(*) AS BIGINT) FROM weekly_trends
+UNION ALL SELECT 'coach_scorecard', CAST(COUNT(*) AS BIGINT) FROM coach_scorecard
+UNION ALL SELECT 'nomination_audit', CAST(COUNT(*) AS BIGINT) FROM nomination_audit

@@ -1,0 +1,11 @@
+-- DuckDB reference for season_refresh; runs after the season view CTEs.
+WITH audit AS (
+/*include constraint_audit*/
+), ok AS (SELECT (SELECT COUNT(*) FROM audit) = 0 AS loaded),
+cleaned AS (SELECT (SELECT COUNT(*) FROM coaches) + (SELECT COUNT(*) FROM divisions) + (SELECT COUNT(*) FROM event_types) + (SELECT COUNT(*) FROM lane_types) + (SELECT COUNT(*) FROM result_types) + (SELECT COUNT(*) FROM clean_meets) + (SELECT COUNT(*) FROM clean_meet_events) + (SELECT COUNT(*) FROM clean_swimmers) + (SELECT COUNT(*) FROM clean_nominations) + (SELECT COUNT(*) FROM clean_races) + (SELECT COUNT(*) FROM clean_race_lanes) AS n),
+views AS (SELECT SUM(rows) AS n FROM (
+/*include mart_export*/
+))
+SELECT 'extract' AS stage, 'done' AS status, CAST((SELECT n FROM cleaned) AS BIGINT) AS rows
+UNION ALL SELECT 'load', CASE WHEN loaded THEN 'done' ELSE 'failed' END, CAST(CASE WHEN loaded THEN (SELECT n FROM cleaned) ELSE 0 END AS BIGINT) FROM ok
+UNION ALL SELECT 'export', CASE WHEN loaded THEN 'done' ELSE 'skipped' END, CAST(CASE WHEN loaded THEN (SELECT n FROM views) ELSE 0 END AS BIGINT) FROM ok

@@ -1,0 +1,2 @@
+-- DuckDB reference for weekly_incremental_publish; runs after the season view CTEs.
+SELECT week, CAST(COUNT(*) AS BIGINT) AS rows FROM race_results GROUP BY week
