@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatsheet.plans import checks, jobs, repairs, reports
+from heatsheet.plans import advanced, checks, jobs, repairs, reports
 from heatsheet.plans import season as views
 from heatsheet.plans.season import Season
 from heatsheet.sources import csv
@@ -276,3 +276,42 @@ def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_dir(spark, "heatsheet", "csv", "race_lanes")
     csv.csv_sink(_season(spark, tables_dir).cleaned["race_lanes"], path, columns)
     return csv.read_csv_text(spark, path, columns)
+
+
+# sketches, graph, ratings, models and ad-hoc SQL ---------------------------------
+
+
+def approx_distinct_swimmers_by_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return advanced.approx_distinct_swimmers_by_event(_season(spark, tables_dir))
+
+
+def approx_distinct_nominators_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return advanced.approx_distinct_nominators_by_week(_season(spark, tables_dir))
+
+
+def approx_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return advanced.approx_time_quantiles(_season(spark, tables_dir))
+
+
+def head_to_head_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return advanced.head_to_head_components(_season(spark, tables_dir))
+
+
+def swimmer_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return advanced.swimmer_rating(_season(spark, tables_dir))
+
+
+def next_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return advanced.next_time_model(_season(spark, tables_dir))
+
+
+def no_show_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return advanced.no_show_model(_season(spark, tables_dir))
+
+
+def dnf_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return advanced.dnf_risk_model(_season(spark, tables_dir))
+
+
+def view_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return advanced.view_query(_season(spark, tables_dir))

@@ -1,0 +1,2 @@
+-- DuckDB reference for view_query; runs after the season view CTEs.
+SELECT division_label, COUNT(*) AS entries, SUM(points) AS points, COUNT(DISTINCT swimmerID) AS swimmers FROM race_results GROUP BY division_label
