@@ -26,7 +26,10 @@ def season_views_sql() -> str:
 
 def _body(name: str) -> str:
     """A report's query; ``/*include other*/`` pulls in another report's query."""
-    text = (SQL_DIR / f"{name}.sql").read_text()
+    return _expand((SQL_DIR / f"{name}.sql").read_text())
+
+
+def _expand(text: str) -> str:
     while "/*include " in text:
         start = text.index("/*include ")
         end = text.index("*/", start)
@@ -36,5 +39,9 @@ def _body(name: str) -> str:
 
 def season_sql(name: str) -> str:
     """One complete DuckDB statement computing report ``name`` from the raw season tables."""
-    body = _body(name)
-    return f"WITH {season_views_sql()}\nSELECT * FROM (\n{body}\n) AS report"
+    return season_sql_text((SQL_DIR / f"{name}.sql").read_text())
+
+
+def season_sql_text(body: str) -> str:
+    """A query over the season views (``/*include report*/`` allowed) as one complete statement."""
+    return f"WITH {season_views_sql()}\nSELECT * FROM (\n{_expand(body)}\n) AS report"
