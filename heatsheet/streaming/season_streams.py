@@ -149,7 +149,9 @@ def correction_state(corrections: DataFrame, meet_dates: DataFrame, cutoff_days:
 
     A correction is accepted when submitted before midnight of the meet day
     plus ``cutoff_days``. Repeats of one correction ID within the watermark
-    are dropped; the watermark also bounds the de-duplication state.
+    are dropped; the watermark also bounds the de-duplication state, so a
+    correction arriving more than the watermark delay behind the newest
+    submission seen is discarded as stale.
     """
     dated = corrections.withWatermark("submitted_at", watermark).dropDuplicatesWithinWatermark(["correctionID"])
     joined = dated.join(meet_dates, "raceLaneInstanceID")
