@@ -70,9 +70,14 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str
     return kept.select(*[F.col("_row")[c].alias(c) for c in df.columns])
 
 
-def drop_copies(df: DataFrame) -> DataFrame:
-    """Keep one copy of rows repeated in every column (map-side combined)."""
-    return df.dropDuplicates()
+def drop_copies(df: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
+    """Keep one copy of rows repeated in every column.
+
+    With ``cluster_by`` the rows are first hash-partitioned on those columns;
+    the de-duplication and any later join on them then share that one
+    shuffle.
+    """
+    return (df.repartition(*cluster_by) if cluster_by else df).dropDuplicates()
 
 
 def changed(before: Column, after: Column) -> Column:

@@ -28,8 +28,8 @@ from heatsheet.plans.season import (
     squad_scorecard,
     weekly_trends,
 )
-from heatsheet.sources.store import TableSet, _fs, list_children, parquet_writer, path_exists, write_text
-from heatsheet.spec import SPECS, TABLE_ORDER
+from heatsheet.sources.store import TableSet, _fs, list_children, parquet_writer, write_text
+from heatsheet.spec import TABLE_ORDER
 
 VIEW_NAMES = ["race_results", "competitor_dim", "season_points", "weekly_trends", "coach_scorecard", "nomination_audit"]
 
@@ -268,12 +268,4 @@ def store_table(spark: SparkSession, root: str, name: str, df: DataFrame) -> str
 
 
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return TableSet(spark, root).read(_file(name))
-
-
-def table_columns(name: str) -> list[str]:
-    return SPECS[name].column_names
-
-
-def has_committed(spark: SparkSession, root: str) -> bool:
-    return path_exists(spark, root) and TableSet(spark, root).current() is not None
+    return TableSet(spark, root).read(_file(name))
\ No newline at end of file

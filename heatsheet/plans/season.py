@@ -22,7 +22,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatsheet.functions import hundredths, normalize_date, normalize_id, normalize_time, round_ratio
+from heatsheet.functions import normalize_date, normalize_id, normalize_time, round_ratio
 from heatsheet.operators.clean import dedupe_keep_first, drop_copies, null_out_duplicates
 from heatsheet.sources.tables import BROADCAST_ROW_LIMIT, read_season, table_path
 from heatsheet.spec import SPECS, TABLE_ORDER
@@ -113,7 +113,7 @@ def clean_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
         if name in raw:
             out[name] = raw[name].withColumn("startTime", normalize_time("startTime"))
     if "swimmers" in raw:
-        out["swimmers"] = drop_copies(raw["swimmers"])
+        out["swimmers"] = drop_copies(raw["swimmers"], cluster_by=["swimmerID"])
     if "nominations" in raw:
         out["nominations"] = clean_nominations(raw["nominations"])
     if "race_lanes" in raw:
@@ -383,11 +383,6 @@ def nomination_audit(season: Season) -> DataFrame:
     )
 
 
-def lane_times(df: DataFrame, col: str = "time_seconds") -> Column:
-    """Hundredths of a recorded time, for exact sums and differences."""
-    return hundredths(col)
-
-
 __all__ = [
     "FAILED",
     "NOT_COMPLETED",
