@@ -28,7 +28,7 @@ from heatsheet.plans.season import (
     squad_scorecard,
     weekly_trends,
 )
-from heatsheet.sources.store import TableSet, _fs, list_children, parquet_writer, write_text
+from heatsheet.sources.store import TableSet, hadoop_fs, list_children, parquet_writer, write_text
 from heatsheet.spec import TABLE_ORDER
 
 VIEW_NAMES = ["race_results", "competitor_dim", "season_points", "weekly_trends", "coach_scorecard", "nomination_audit"]
@@ -169,7 +169,7 @@ def mart_export(spark: SparkSession, season: Season, mart_root: str) -> DataFram
 
 def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
     """A digest of the input files' names, sizes and modification times."""
-    fs, root = _fs(spark, tables_dir)
+    fs, root = hadoop_fs(spark, tables_dir)
     items = []
     it = fs.listFiles(root, True)
     while it.hasNext():

@@ -24,14 +24,15 @@ from pyspark.sql import functions as F
 
 from heatsheet.functions import normalize_date, normalize_id, normalize_time, round_ratio
 from heatsheet.operators.clean import dedupe_keep_first, drop_copies, null_out_duplicates
-from heatsheet.sources.tables import BROADCAST_ROW_LIMIT, read_season, table_path
+from heatsheet.sources.tables import BROADCAST_ROW_LIMIT, holds_at_most, read_season, table_path
 from heatsheet.spec import SPECS, TABLE_ORDER
 
 NOT_COMPLETED = ("DNS", "DNF", "DSQ")
 FAILED = ("DNF", "DSQ")
 PLACES = ("1st", "2nd", "3rd", "4th", "5th", "6th", "7th", "8th")
 
-_lookup_sizes: dict[str, int] = {}
+# Per source table: whether its row count is within the broadcast bound.
+_lookup_sizes: dict[str, bool] = {}
 
 
 class Season:
@@ -63,12 +64,12 @@ class Season:
         if not SPECS[name].lookup:
             return df
         key = table_path(self.source_dir, name) if self.source_dir else None
-        n = _lookup_sizes.get(key) if key else None
-        if n is None:
-            n = self.raw[name].limit(BROADCAST_ROW_LIMIT + 1).count()
+        small = _lookup_sizes.get(key) if key else None
+        if small is None:
+            small = holds_at_most(self.raw[name], BROADCAST_ROW_LIMIT)
             if key:
-                _lookup_sizes[key] = n
-        return F.broadcast(df) if n <= BROADCAST_ROW_LIMIT else df
+                _lookup_sizes[key] = small
+        return F.broadcast(df) if small else df
 
     # views ---------------------------------------------------------------
     @cached_property

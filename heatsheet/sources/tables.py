@@ -30,14 +30,17 @@ def read_season(spark: SparkSession, tables_dir: str, names: list[str] | None =
     return {n: read_table(spark, tables_dir, n) for n in (names or TABLE_ORDER)}
 
 
+def holds_at_most(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``limit`` rows; a ``limit(limit + 1).count()`` job that stops early."""
+    return df.limit(limit + 1).count() <= limit
+
+
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast-hint ``df`` only when it provably holds at most ``limit`` rows.
 
-    The check is a ``limit(limit + 1).count()`` job, which stops reading early.
     Above the bound no hint is given and Spark plans a shuffle join.
     """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    return F.broadcast(df) if holds_at_most(df, limit) else df
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
