@@ -268,4 +268,23 @@ def store_table(spark: SparkSession, root: str, name: str, df: DataFrame) -> str
 
 
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return TableSet(spark, root).read(_file(name))
\ No newline at end of file
+    return TableSet(spark, root).read(_file(name))
+
+# CSV extracts -------------------------------------------------------------------
+
+
+def export_csv_extracts(season: Season, dst: str) -> None:
+    """Write every cleaned table as a CSV extract ``<dst>/<table>.csv`` (header, fixed column order)."""
+    from heatsheet.sources.csv import csv_sink
+
+    for n in TABLE_ORDER:
+        csv_sink(season.cleaned[n], f"{dst}/{n}.csv", season.cleaned[n].columns)
+
+
+def load_csv_extracts(spark: SparkSession, src: str, published_root: str) -> DataFrame:
+    """Read CSV extracts ``<src>/<table>.csv`` by header name, check every rule, publish all or none."""
+    from heatsheet.sources.csv import csv_scan
+    from heatsheet.spec import SPECS
+
+    tables = {n: csv_scan(spark, f"{src}/{n}.csv", SPECS[n]) for n in TABLE_ORDER}
+    return season_load(spark, Season.from_cleaned(spark, tables), published_root)

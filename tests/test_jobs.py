@@ -98,3 +98,23 @@ def test_csv_round_trip(spark, sf_small, root):
     assert first_line == ",".join(cols)
     back = read_csv_text(spark, f"{root}/csv", cols).select(*[F.col(c).cast(t).alias(c) for c, t in SPECS["race_lanes"].columns])
     assert back.exceptAll(lanes).count() == 0 and lanes.exceptAll(back).count() == 0
+
+
+def test_csv_extracts_load_losslessly(spark, root):
+    from tests.season_builder import build, lane, nomination, race, swimmer
+
+    # Made-up names with a comma and a quote, to exercise CSV quoting.
+    good = build(
+        spark,
+        swimmers=[swimmer("swmr01", first='Jo, "JJ"'), swimmer("swmr02")],
+        races=[race("r1", 1, 1)],
+        lanes=[lane("l1", "r1", 1, "swmr01", "1st", 30.07, 1), lane("l2", "r1", 2, None, None, None, 2)],
+        nominations=[nomination("n1", "swmr02", 1, 1, 1, "TBC")],
+    )
+    jobs.export_csv_extracts(good, f"{root}/csv")
+    report = jobs.load_csv_extracts(spark, f"{root}/csv", f"{root}/pub")
+    assert {r["status"] for r in report.collect()} == {"loaded"}
+    store = TableSet(spark, f"{root}/pub")
+    for n in TABLE_ORDER:
+        back = store.read(f"{n}.parquet")
+        assert sorted(back.collect()) == sorted(good.cleaned[n].collect()), n
