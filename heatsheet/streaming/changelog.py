@@ -5,7 +5,8 @@ Spark keeps the per-key state in its checkpointed state store and emits, per
 micro-batch, only the keys whose aggregate changed. ``foreachBatch`` writes
 those rows to ``<root>/changes/batch_id=<n>``, overwriting that one folder,
 so a batch replayed after a failure or restart replaces its own output
-instead of adding to it. The current table is the newest change per key.
+instead of adding to it. The current table is the newest change per key;
+:func:`compact_state` snapshots it so that reads need not scan every batch.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from heatsheet.sources.store import path_exists
+from heatsheet.sources.store import TableSet, list_children, path_exists, write_text
 
 
 def write_changes(root: str) -> Callable[[DataFrame, int], None]:
@@ -51,12 +52,53 @@ def start_keyed_state(
     return writer.start()
 
 
-def current_state(spark: SparkSession, root: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The newest stored change of every key (an empty frame of ``schema`` before any batch)."""
-    path = f"{root}/changes"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(path)
+def _batch_ids(spark: SparkSession, root: str) -> list[int]:
+    names = list_children(spark, f"{root}/changes")
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+
+
+def _latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     cols = [c for c in changes.columns if c != "batch_id"]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_row"))
     return latest.select(*[F.col("_row")[c].alias(c) for c in cols])
+
+
+def current_state(spark: SparkSession, root: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The newest stored change of every key (an empty frame of ``schema`` before any batch).
+
+    After :func:`compact_state`, only the compacted snapshot and the batch
+    folders written after it are read (the batch filter prunes the rest).
+    """
+    snapshot = TableSet(spark, f"{root}/snapshot")
+    version = snapshot.current()
+    covered = -1
+    parts = []
+    if version is not None:
+        covered = int("".join(r[0] for r in spark.read.text(f"{version}/covered.txt").collect()))
+        parts.append(spark.read.parquet(f"{version}/state").withColumn("batch_id", F.lit(covered)))
+    if path_exists(spark, f"{root}/changes") and any(b > covered for b in _batch_ids(spark, root)):
+        changes = spark.read.parquet(f"{root}/changes").where(F.col("batch_id") > covered)
+        parts.append(changes.withColumn("batch_id", F.col("batch_id").cast("int")))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    if len(parts) == 1 and version is not None:
+        return parts[0].drop("batch_id")
+    union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1].select(*parts[0].columns))
+    return _latest(union, keys)
+
+
+def compact_state(spark: SparkSession, root: str, keys: Sequence[str], schema: str) -> None:
+    """Store the current state as a committed snapshot, so later reads skip the older batches."""
+    ids = _batch_ids(spark, root)
+    if not ids:
+        return
+    state = current_state(spark, root, keys, schema)
+    last = ids[-1]
+
+    def write_state(path: str) -> None:
+        state.write.mode("overwrite").parquet(path)
+
+    def write_covered(path: str) -> None:
+        write_text(spark, path, str(last))
+
+    TableSet(spark, f"{root}/snapshot").commit({"state": write_state, "covered.txt": write_covered})

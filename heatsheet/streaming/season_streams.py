@@ -23,7 +23,7 @@ from heatsheet.plans.reports import group_leaderboard
 from heatsheet.plans.season import Season, season_points
 from heatsheet.sources.store import TableSet, parquet_writer
 from heatsheet.spec import SPECS
-from heatsheet.streaming.changelog import current_state, start_keyed_state
+from heatsheet.streaming.changelog import compact_state, current_state, start_keyed_state
 
 NOMINATION_KEYS = ["swimmerID", "racemeetEventInstanceID"]
 LANE_KEYS = ["raceInstanceID", "swimmerID"]
@@ -61,6 +61,10 @@ def stored_nominations(spark: SparkSession, root: str) -> DataFrame:
     return state.select(*[F.col("kept")[c].alias(c) for c in NOMINATION_COLUMNS])
 
 
+def compact_nominations(spark: SparkSession, root: str) -> None:
+    compact_state(spark, root, NOMINATION_KEYS, _NOM_STATE_SCHEMA)
+
+
 def nomination_counts(spark: SparkSession, root: str, meet_events: DataFrame) -> DataFrame:
     """Per meet event: kept nominations, raw rows received and distinct kept swimmers (0 when none)."""
     state = current_state(spark, root, NOMINATION_KEYS, _NOM_STATE_SCHEMA)

@@ -18,10 +18,12 @@ def test_earlier_row_arriving_later_wins_after_restart(spark):
         [("n2", "2025-02-02 09:00:00", "rme01", " swmr01\t", 2)],
         [("n1", None, "rme01", "swmr001", 1), ("n5", "2025-02-03", "rme02", "swmr03", 5)],
     ]
-    for rows in batches:
+    for i, rows in enumerate(batches):
         spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{run}/src")
         stream = spark.readStream.schema(schema).parquet(f"{run}/src")
         live.start_nomination_stream(stream, f"{run}/state", f"{run}/ck").awaitTermination()
+        if i == 1:
+            live.compact_nominations(spark, f"{run}/state")
     got = sorted(tuple(r) for r in live.stored_nominations(spark, f"{run}/state").collect())
     everything = spark.createDataFrame([r for b in batches for r in b], schema)
     expected = sorted(tuple(r) for r in clean_nominations(everything).collect())
