@@ -17,6 +17,7 @@ DataFrames; Catalyst prunes the columns each report does not read.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from heatsheet.functions import normalize_date, normalize_id, normalize_time, round_ratio
 from heatsheet.operators.clean import dedupe_keep_first, drop_copies, null_out_duplicates
-from heatsheet.sources.tables import BROADCAST_ROW_LIMIT, holds_at_most, read_season, table_path
+from heatsheet.sources.tables import BROADCAST_ROW_LIMIT, holds_at_most, read_table, table_path
 from heatsheet.spec import SPECS, TABLE_ORDER
 
 NOT_COMPLETED = ("DNS", "DNF", "DSQ")
@@ -38,25 +39,27 @@ _lookup_sizes: dict[str, bool] = {}
 class Season:
     """The tables of one season, raw and cleaned, with size-checked lookups."""
 
-    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame], source_dir: str | None = None):
+    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], source_dir: str | None = None):
         self.spark = spark
         self.raw = tables
         self.source_dir = source_dir
 
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str) -> Season:
-        return cls(spark, read_season(spark, tables_dir), tables_dir)
+        """A season read from ``<tables_dir>/<table>.parquet``; each table is opened on first use."""
+        return cls(spark, LazyTables(TABLE_ORDER, lambda n: read_table(spark, tables_dir, n)), tables_dir)
 
     @classmethod
-    def from_cleaned(cls, spark: SparkSession, tables: dict[str, DataFrame]) -> Season:
+    def from_cleaned(cls, spark: SparkSession, tables: Mapping[str, DataFrame]) -> Season:
         """A season whose tables are already clean (published tables, or a stream's state)."""
         season = cls(spark, tables)
-        season.__dict__["cleaned"] = dict(tables)
+        season.__dict__["cleaned"] = tables
         return season
 
     @cached_property
-    def cleaned(self) -> dict[str, DataFrame]:
-        return clean_tables(self.raw)
+    def cleaned(self) -> Mapping[str, DataFrame]:
+        raw = self.raw
+        return LazyTables(list(raw), lambda n: clean_table(n, raw[n]))
 
     def lookup(self, name: str) -> DataFrame:
         """A cleaned lookup table, broadcast-hinted only if its row count is within the bound."""
@@ -107,19 +110,44 @@ def clean_race_lanes(race_lanes: DataFrame, flag: str | None = None) -> DataFram
     )
 
 
-def clean_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def clean_table(name: str, df: DataFrame) -> DataFrame:
+    """One table's repairs; tables without a repair pass through unchanged."""
+    if name in ("meets", "meet_events", "races"):
+        df = df.withColumn("startTime", normalize_time("startTime"))
+    elif name == "swimmers":
+        df = drop_copies(df, cluster_by=["swimmerID"])
+    elif name == "nominations":
+        df = clean_nominations(df)
+    elif name == "race_lanes":
+        df = clean_race_lanes(df)
+    return df.select(*SPECS[name].column_names) if name in SPECS else df
+
+
+def clean_tables(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The repairs every job relies on; all other columns pass through unchanged."""
-    out = dict(raw)
-    for name in ("meets", "meet_events", "races"):
-        if name in raw:
-            out[name] = raw[name].withColumn("startTime", normalize_time("startTime"))
-    if "swimmers" in raw:
-        out["swimmers"] = drop_copies(raw["swimmers"], cluster_by=["swimmerID"])
-    if "nominations" in raw:
-        out["nominations"] = clean_nominations(raw["nominations"])
-    if "race_lanes" in raw:
-        out["race_lanes"] = clean_race_lanes(raw["race_lanes"])
-    return {n: out[n].select(*SPECS[n].column_names) if n in SPECS else out[n] for n in out}
+    return {n: clean_table(n, df) for n, df in raw.items()}
+
+
+class LazyTables(Mapping):
+    """Tables by name, each built on first access and then kept."""
+
+    def __init__(self, names: list[str], build: Callable[[str], DataFrame]):
+        self._names = list(names)
+        self._build = build
+        self._made: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._made:
+            self._made[name] = self._build(name)
+        return self._made[name]
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
 
 
 # views ----------------------------------------------------------------------
