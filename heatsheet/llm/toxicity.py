@@ -18,10 +18,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatsheet.llm.storage import stored
 from heatsheet.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -35,6 +35,8 @@ IDENTITY_TERMS = (
 )
 SAMPLE_ROWS = 12_000
 MOST_WORDS = 400
+#: Features must tell the classes apart at least so clearly (chi-squared, one degree of freedom).
+LEAST_CHI2 = 20.0
 CUT = 0.7
 #: Lengths of the word beginnings that are features of their own.
 STEMS = (3, 4, 5, 6)
@@ -80,25 +82,20 @@ def fit(labelled: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_
     """
     terms = frozenset(t for group in identity_terms for t in group)
     rows = labelled.where("label is not null").select(F.col("label").cast("int").alias("label"), "text")
-    table = rows.mapInArrow(_features(terms), "label int, words array<string>, named array<string>").toArrow().combine_chunks()
-    label = table["label"].to_numpy().astype(float)
-    n, toxic = len(label), label.sum()
+    rows = stored(rows.mapInArrow(_features(terms), "label int, words array<string>, named array<string>"), "toxicity-sample")
+    n, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < toxic < n:
         return ToxicityModel(40.0 if toxic else -40.0, {})
-    lists = table["words"].combine_chunks()
-    coded = pc.dictionary_encode(lists.flatten())
-    code, row = coded.indices.to_numpy(), np.repeat(np.arange(n), lists.value_lengths().to_numpy())
-    names = coded.dictionary
-    seen, bad = np.bincount(code, minlength=len(names)), np.bincount(code, label[row], len(names))
-    spread = seen * (n - seen) * toxic * (n - toxic)
-    chi2 = n * np.square(bad * n - seen * toxic) / np.maximum(spread, 1)
-    order = np.lexsort((np.arange(len(names)), -chi2))
-    chosen = order[(chi2[order] > 2 * np.log(len(names) + 1)) & (seen[order] > 2)][:MOST_WORDS]
-    words = sorted({*names.take(pa.array(chosen)).to_pylist(), *terms})
+    counts = rows.select("label", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").cast("double").alias("seen"), F.sum("label").alias("bad"))
+    chi2 = n * F.pow(F.col("bad") * n - F.col("seen") * toxic, 2) / (F.col("seen") * (n - F.col("seen")) * toxic * (n - toxic))
+    telling = counts.where((F.col("seen") > 2) & (F.col("seen") < n)).withColumn("chi2", chi2).where(F.col("chi2") > LEAST_CHI2)
+    chosen = [r.word for r in telling.orderBy(F.desc("chi2"), "word").limit(MOST_WORDS).collect()]
+    words = sorted({*chosen, *terms})
     at = {w: i for i, w in enumerate(words)}
-    column = np.array([at.get(w, -1) for w in names.to_pylist()])[code]
+    table = rows.select("label", F.array_intersect("words", F.lit(words)).alias("words"), "named").toArrow().combine_chunks()
+    label, lists = table["label"].to_numpy().astype(float), table["words"].combine_chunks()
     x = np.zeros((n, len(words) + 1))
-    x[row[column >= 0], column[column >= 0]] = 1
+    x[np.repeat(np.arange(n), lists.value_lengths().to_numpy()), [at[w] for w in lists.flatten().to_pylist()]] = 1
     x[:, -1] = 1
     penalty = np.diag([ridge] * len(words) + [1e-6])
     mentions = dict(zip(*np.unique(table["named"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(str), return_counts=True), strict=True))
