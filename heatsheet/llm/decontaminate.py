@@ -37,9 +37,9 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def _agreeing(item: Column, words: Column, shift: Column) -> Column:
     """Most equal words in a window of ``WINDOW`` places, with the item laid ``shift`` words into the text."""
     width = F.least(F.size(item), F.lit(WINDOW))
-    same = lambda own: F.transform(item, lambda w, i: F.coalesce(((shift + i >= 0) & (F.get(own, F.greatest(shift + i, F.lit(0))) == w)).cast("int"), F.lit(0)))
-    total = lambda part: F.aggregate(part, F.lit(0), lambda a, x: a + x)
-    windows = lambda hit: F.transform(F.sequence(F.lit(1), F.size(item) - width + 1), lambda i: total(F.slice(hit, i, width)))
+    same = lambda own: F.transform(item, lambda w, i: F.coalesce(((shift + i >= 0) & (F.get(own, F.greatest(shift + i, F.lit(0))) == w)).cast("int"), F.lit(0)))
+    total = lambda part: F.aggregate(part, F.lit(0), lambda a, x: a + x)
+    windows = lambda hit: F.transform(F.sequence(F.lit(1), F.size(item) - width + 1), lambda i: total(F.slice(hit, i, width)))
     return _let(words, lambda own: _let(same(own), lambda hit: F.array_max(windows(hit))))
 
 
@@ -50,7 +50,7 @@ def _seeds(texts: DataFrame, keep: list[str]) -> DataFrame:
     places = sorted({p for mask in MASKS for p in mask})
     columns = [F.slice("h", p + 1, F.greatest(F.size("h") - span, F.lit(0))) for p in places]
     each = hashed.select(*keep, F.posexplode(F.arrays_zip(*columns)).alias("at", "near"))
-    pick = lambda mask: F.xxhash64(*[F.col("near")[str(places.index(p))] for p in mask], F.lit(MASKS.index(mask)))
+    pick = lambda mask: F.xxhash64(*[F.col("near")[str(places.index(p))] for p in mask], F.lit(MASKS.index(mask)))
     return each.select(*keep, "at", F.explode(F.array(*map(pick, MASKS))).alias("seed"))
 
 

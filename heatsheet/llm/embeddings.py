@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatsheet.llm.components import components
+from heatsheet.llm.components import components, smallest_connected
 from heatsheet.llm.storage import stored
 from heatsheet.sources.tables import read_table
 
@@ -100,7 +100,7 @@ def _index_rows(index: Index, cosine: float):
                 probe &= np.arange(d.shape[1]) > own[:, None]
                 row, to = np.nonzero(probe)
                 all_rows = pa.array(np.concatenate([np.arange(len(x)), row]))
-                take = lambda c: batch[c].take(all_rows)  # noqa: B023, E731
+                take = lambda c: batch[c].take(all_rows)
                 code = [bytes(c) for c in codes.astype(np.uint8)] + [None] * len(row)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([own, to]), pa.int32()), take("vec_id"), take("copies"), take("embedding"), pa.array(code, pa.binary()), pa.array(np.concatenate([error, np.zeros(len(row))]))],
@@ -110,21 +110,6 @@ def _index_rows(index: Index, cosine: float):
     return run
 
 
-def _groups(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """Smallest node of each node's component in the graph of edges ``a, b`` over ``n`` nodes."""
-    label = np.arange(n)
-    while True:
-        low = np.minimum(label[a], label[b])
-        new = label.copy()
-        for end in (a, b):
-            np.minimum.at(new, label[end], low)
-            np.minimum.at(new, end, low)
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
-
-
 def _compare_tile(index: Index, cosine: float):
     most = math.sqrt(2 - 2 * cosine) + 1e-6
 
@@ -151,7 +136,7 @@ def _compare_tile(index: Index, cosine: float):
         u, v = np.searchsorted(ids, px[a]), np.searchsorted(ids, my[b])
         np.add.at(links, u, members.copies.to_numpy()[b])
         np.add.at(links, v, probes.copies.to_numpy()[a])
-        return pd.DataFrame({"vec_id": ids, "links": links, "root": ids[_groups(u, v, len(ids))]})
+        return pd.DataFrame({"vec_id": ids, "links": links, "root": ids[smallest_connected(u, v, len(ids))]})
 
     return run
 
@@ -180,8 +165,8 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     rows = stored(copies.mapInArrow(_index_rows(index, cosine), fields), "vector-index")
     tiles = rows.groupBy("list").agg(F.ceil(F.count("code") / TILE).cast("int").alias("across"), F.ceil(F.count("*") / TILE).cast("int").alias("down"))
     rows = rows.join(F.broadcast(tiles), "list")  # at most MOST_LISTS rows
-    spread = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    spread = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     members = rows.where("code is not null").select("*", spread("across", 1).alias("i"), every("down").alias("j"), F.lit(True).alias("member"))
     probes = rows.select("*", every("across").alias("i"), spread("down", 2).alias("j"), F.lit(False).alias("member"))
     found = members.unionByName(probes).groupBy("list", "i", "j").applyInPandas(_compare_tile(index, cosine), "vec_id long, links long, root long")

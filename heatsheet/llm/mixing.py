@@ -110,12 +110,12 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     parts = sized.groupBy(*key, "part").agg(F.count("*").alias("part_n"))
     classes = parts.groupBy(*key).agg(F.sum("part_n").alias("n"))
     targets = source_targets(classes.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("source_size")), weights)
-    same = lambda a, b, names: [a[c].eqNullSafe(b[c]) for c in names]
+    same = lambda a, b, names: [a[c].eqNullSafe(b[c]) for c in names]
     classes = classes.join(targets, same(classes, targets, ["source"])).drop(targets["source"])
     taken = stored(_rounded(_tilted(classes)), "mix-classes")
     spread = parts.join(taken, same(parts, taken, key)).drop(taken["source"], taken["size"])
     upto = F.sum("part_n").over(Window.partitionBy(*key).orderBy("part"))
-    share = lambda docs_before: F.floor((F.col("copies") % F.col("n")) * docs_before / F.col("n"))
+    share = lambda docs_before: F.floor((F.col("copies") % F.col("n")) * docs_before / F.col("n"))
     spread = spread.withColumn("upto", upto).select(*key, "part", "source_size", "target", F.floor(F.col("copies") / F.col("n")).alias("each"), (share(F.col("upto")) - share(F.col("upto") - F.col("part_n"))).alias("extra"))
     joined = sized.join(spread, same(sized, spread, [*key, "part"])).drop(*[spread[c] for c in [*key, "part"]])
     rank = F.row_number().over(Window.partitionBy(*key, "part").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id"))

@@ -92,13 +92,14 @@ def fit(labelled: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_
     chosen = [r.word for r in telling.orderBy(F.desc("chi2"), "word").limit(MOST_WORDS).collect()]
     words = sorted({*chosen, *terms})
     at = {w: i for i, w in enumerate(words)}
-    table = rows.select("label", F.array_intersect("words", F.lit(words)).alias("words"), "named").toArrow().combine_chunks()
-    label, lists = table["label"].to_numpy().astype(float), table["words"].combine_chunks()
-    x = np.zeros((n, len(words) + 1))
-    x[np.repeat(np.arange(n), lists.value_lengths().to_numpy()), [at[w] for w in lists.flatten().to_pylist()]] = 1
+    # Texts alike in label and features are one row with a weight, so the driver gets little.
+    kinds = rows.groupBy("label", F.array_intersect(F.lit(words), "words").alias("words")).count().orderBy("label", "words").toArrow().combine_chunks()
+    label, weight, lists = kinds["label"].to_numpy().astype(float), kinds["count"].to_numpy(), kinds["words"].combine_chunks()
+    x = np.zeros((len(label), len(words) + 1))
+    x[np.repeat(np.arange(len(label)), lists.value_lengths().to_numpy()), [at[w] for w in lists.flatten().to_pylist()]] = 1
     x[:, -1] = 1
+    mentions = {r.term: r["count"] for r in rows.select(F.explode("named").alias("term")).groupBy("term").count().collect()}
     penalty = np.diag([ridge] * len(words) + [1e-6])
-    mentions = dict(zip(*np.unique(table["named"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(str), return_counts=True), strict=True))
     for group in identity_terms:
         for a in group:
             for b in group:
@@ -109,7 +110,7 @@ def fit(labelled: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_
     w = np.zeros(len(words) + 1)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, x.T @ (label - p) - penalty @ w)
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + penalty, x.T @ (weight * (label - p)) - penalty @ w)
         w += step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
         if np.abs(step).max() < 1e-8:
             break

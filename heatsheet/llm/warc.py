@@ -35,7 +35,7 @@ _FIELDS = "path string, offset long, length long, gap string, record_id string,
 
 def _member(raw: bytes) -> bytes:
     """A gzip member without its last byte, which is zero."""
-    pack = lambda x: (z := zlib.compressobj(6, wbits=31)).compress(x) + z.flush()
+    pack = lambda x: (z := zlib.compressobj(6, wbits=31)).compress(x) + z.flush()
     packed = pack(raw)
     return (packed if packed[-1] == 0 else packed + pack(b""))[:-1]
 
@@ -108,7 +108,7 @@ def _parse(raw: bytes, at: int) -> tuple[dict, int]:
     kind, digest = head.get("warc-type"), head.get("warc-payload-digest", "").removeprefix("sha1:")
     if kind == "response" and digest != hashlib.sha1(payload).hexdigest():
         raise ValueError("payload differs from its digest")
-    name = lambda key: head.get(key, "").removeprefix("<urn:page:").removesuffix(">") or None
+    name = lambda key: head.get(key, "").removeprefix("<urn:page:").removesuffix(">") or None
     found = {"record_id": name("warc-record-id"), "record_type": kind, "refers_to": name("warc-refers-to"), "url": head.get("warc-target-uri")}
     return found | {"payload_digest": digest, "payload_bytes": int(size[1]) if size else len(payload), "payload": payload}, end + 4
 
