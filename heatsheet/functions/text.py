@@ -54,18 +54,18 @@ def normalize_id(c: Column | str, prefix: str = ID_PREFIX, width: int = 2) -> Co
     trimmed = trim_white_space(c)
     number = F.regexp_replace(ascii_digits(F.substring(trimmed, len(prefix) + 1, 1 << 30)), "^0+", "")
     padded = F.when(F.length(number) < width, F.lpad(number, width, "0")).otherwise(number)
-    is_id = trimmed.rlike("^" + prefix + r"\p{Nd}+$")
+    is_id = trimmed.rlike("^" + prefix + r"\p{Nd}+\z")
     return F.when(is_id, F.concat(F.lit(prefix), padded)).otherwise(trimmed)
 
 
 def normalize_date(c: Column | str) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` becomes ``YYYY-MM-DD``; every other value passes through unchanged."""
     c = _col(c)
-    is_datetime = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    is_datetime = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
     return F.when(is_datetime, F.substring(c, 1, 10)).otherwise(c)
 
 
-_TWELVE_HOUR = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))? (AM|PM)$"
+_TWELVE_HOUR = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))? (AM|PM)\z"
 
 
 def normalize_time(c: Column | str) -> Column:
@@ -93,24 +93,33 @@ def normalize_time(c: Column | str) -> Column:
 def iso_date_or_null(c: Column | str) -> Column:
     """A valid calendar date written exactly ``YYYY-MM-DD`` as a date; anything else gives NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
+
+
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def _number(c: Column | str) -> Column:
+    """The finite number that a cell's text spells out, as a double; anything else gives NULL."""
+    text = trim_white_space(c)
+    value = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def coerce_int(c: Column | str) -> Column:
     """Spreadsheet text to an integer: empty gives NULL, numbers truncate through a double.
 
-    ``'13'``, ``'13.0'`` and ``'13.9'`` all give 13. Text that is not a number
-    gives NULL here; :func:`is_junk_number` flags it so it can be reported.
+    ``'13'``, ``'13.0'`` and ``'13.9'`` all give 13. Text that is not a finite number, and
+    numbers beyond a long, give NULL here; :func:`is_junk_number` flags the former.
     """
-    return F.nullif(trim_white_space(c), F.lit("")).try_cast("double").cast("long")
+    return _number(c).try_cast("long")
 
 
 def coerce_double(c: Column | str) -> Column:
     """Spreadsheet text to a double: empty gives NULL, junk gives NULL (see :func:`is_junk_number`)."""
-    return F.nullif(trim_white_space(c), F.lit("")).try_cast("double")
+    return _number(c)
 
 
 def is_junk_number(c: Column | str) -> Column:
-    """True for non-empty text that does not read as a number."""
-    t = F.nullif(trim_white_space(c), F.lit(""))
-    return t.isNotNull() & t.try_cast("double").isNull()
+    """True for non-empty text that does not read as a finite number."""
+    return F.nullif(trim_white_space(c), F.lit("")).isNotNull() & _number(c).isNull()

@@ -148,16 +148,15 @@ def lane_meet_dates(static: Season) -> DataFrame:
     )
 
 
-def correction_state(corrections: DataFrame, meet_dates: DataFrame, cutoff_days: int, watermark: str) -> DataFrame:
+def correction_state(corrections: DataFrame, meet_dates: DataFrame, cutoff_days: int) -> DataFrame:
     """Per lane: the newest accepted correction and the number of rejected ones.
 
     A correction is accepted when submitted before midnight of the meet day
-    plus ``cutoff_days``. Repeats of one correction ID within the watermark
-    are dropped; the watermark also bounds the de-duplication state, so a
-    correction arriving more than the watermark delay behind the newest
-    submission seen is discarded as stale.
+    plus ``cutoff_days``, in whatever order and batch it arrives. Repeats of one
+    correction ID are dropped. That needs every ID in the state, which grows by one short
+    row per correction; a time limit would lose corrections that arrive late but were submitted in time.
     """
-    dated = corrections.withWatermark("submitted_at", watermark).dropDuplicatesWithinWatermark(["correctionID"])
+    dated = corrections.dropDuplicates(["correctionID"])
     joined = dated.join(meet_dates, "raceLaneInstanceID")
     cutoff = F.date_add("racemeetDate", cutoff_days + 1).cast("timestamp")
     accepted = F.col("submitted_at") < cutoff
@@ -177,9 +176,9 @@ _CORRECTION_STATE_SCHEMA = (
 
 
 def start_correction_stream(
-    corrections: DataFrame, static: Season, root: str, checkpoint: str, cutoff_days: int = 3, watermark: str = "1 day"
+    corrections: DataFrame, static: Season, root: str, checkpoint: str, cutoff_days: int = 3
 ) -> StreamingQuery:
-    state = correction_state(corrections, lane_meet_dates(static), cutoff_days, watermark)
+    state = correction_state(corrections, lane_meet_dates(static), cutoff_days)
     return start_keyed_state(state, root, checkpoint)
 
 

@@ -82,3 +82,15 @@ def test_normalized_time_sorts_as_time_of_day(spark):
     raw = ["10:00 PM", "5:00 PM", "9:15:00 AM", "12:30 AM", "17:45:00"]
     got = one_col(spark, raw, normalize_time)
     assert sorted(got) == ["00:30:00", "09:15:00", "17:00:00", "17:45:00", "22:00:00"]
+
+
+def test_line_breaks_and_odd_numbers(spark):
+    from pyspark.sql import functions as F
+
+    from heatsheet.functions import text
+
+    rows = spark.createDataFrame([("2024-02-03 10:00:00\n",), ("5:30 PM\n",), ("NaN",), ("Infinity",), ("1e400",), ("13d",), ("13.9",), ("1e300",)], "v string")
+    got = rows.select(text.normalize_date("v") == F.col("v"), text.normalize_time("v") == F.col("v"), text.coerce_int("v"), text.is_junk_number("v")).collect()
+    assert all(r[0] and r[1] for r in got)
+    assert [r[2] for r in got[2:]] == [None, None, None, None, 13, None]
+    assert [r[3] for r in got[2:]] == [True, True, True, True, False, False]

@@ -7,8 +7,9 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from heatsheet import catalog
 from heatsheet.plans import jobs
-from heatsheet.plans.reference_sql import season_sql
+from heatsheet.plans.reference_sql import VIEWS
 from heatsheet.plans.season import Season
 from heatsheet.sources.csv import csv_sink, read_csv_text
 from heatsheet.sources.store import TableSet, parquet_writer
@@ -64,10 +65,7 @@ def test_rejected_load_keeps_published_tables(spark, sf_small, root):
 
 def test_export_and_weekly_partitions(spark, sf_small, root):
     season = Season.read(spark, sf_small)
-    con = duckdb.connect()
-    for n in TABLE_ORDER:
-        con.execute(f"CREATE VIEW {n} AS SELECT * FROM read_parquet('{os.path.join(sf_small, n)}.parquet')")
-    expected = dict(con.execute(season_sql("mart_export")).fetchall())
+    expected = {name: getattr(catalog, name)(spark, sf_small).count() for name in VIEWS}
     got = dict(jobs.mart_export(spark, season, f"{root}/mart").collect())
     assert got == expected
     mart = TableSet(spark, f"{root}/mart").current()

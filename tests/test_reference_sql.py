@@ -1,4 +1,8 @@
-"""Every report with reference SQL gives the same rows in Spark and in DuckDB."""
+"""Every report with reference SQL gives the same rows in Spark and in DuckDB.
+
+The six published views that many reports read are computed by Spark and registered in
+DuckDB; test_views.py and test_season_edges.py hold them to hand-written rows.
+"""
 
 import os
 
@@ -6,7 +10,7 @@ import duckdb
 import pytest
 
 from heatsheet import catalog
-from heatsheet.plans.reference_sql import available, season_sql
+from heatsheet.plans.reference_sql import VIEWS, available, reads_views, season_sql
 from heatsheet.spec import TABLE_ORDER
 
 # Jobs that write stored outputs are covered in test_jobs.py.
@@ -18,10 +22,12 @@ def canon(rows):
 
 
 @pytest.fixture(scope="module")
-def duck(sf_small):
+def duck(spark, sf_small):
     con = duckdb.connect()
     for t in TABLE_ORDER:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf_small, t)}.parquet')")
+    for view in VIEWS:
+        con.register(view, getattr(catalog, view)(spark, sf_small).toArrow())
     return con
 
 
@@ -38,5 +44,6 @@ def test_odd_tables(spark):
     con = duckdb.connect()
     for t in TABLE_ORDER:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(odd, t)}.parquet')")
-    for name in ("race_results", "season_points", "nomination_audit", "constraint_audit", "repair_audit", "place_time_consistency"):
+    for name in ("constraint_audit", "repair_audit", "place_time_consistency"):
+        assert not reads_views(name)
         assert canon(getattr(catalog, name)(spark, odd).collect()) == canon(con.execute(season_sql(name)).fetchall()), name

@@ -47,3 +47,24 @@ def test_lane_stream_matches_batch_points(spark, sf_small):
 
     assert sorted(live.live_season_points(static, spark, f"{run}/state").collect()) == sorted(season_points(static).collect())
     assert sorted(live.published_leaderboard(spark, f"{run}/state").collect()) == sorted(group_leaderboard(static).collect())
+
+
+def test_corrections_in_time_count_in_any_order(spark, tmp_path):
+    """Made-up corrections: an older one in a later batch, a repeat, and one after the cut-off."""
+    import datetime as dt
+
+    from season_builder import build, lane, race, swimmer
+
+    from heatsheet.streaming import season_streams
+
+    season = build(spark, swimmers=[swimmer("swmr01"), swimmer("swmr02")], races=[race("r1", 1, 1)], lanes=[lane("l1", "r1", 1, "swmr01", "1st", 30.0, 1), lane("l2", "r1", 2, "swmr02", "2nd", 31.0, 2)])
+    schema = "correctionID string, raceLaneInstanceID string, timeTakenToCompleteRace double, resultTypeID string, submitted_at timestamp"
+    day = lambda d: dt.datetime(2025, 3, d, 12)
+    batches = [[("c1", "l1", 29.0, "result01", day(4)), ("c3", "l2", 1.0, "result01", day(9))], [("c2", "l2", 30.5, "result02", day(2)), ("c1", "l1", 29.0, "result01", day(4))]]
+    source = str(tmp_path / "in")
+    for batch in batches:
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(source)
+        season_streams.start_correction_stream(spark.readStream.schema(schema).parquet(source), season, str(tmp_path / "state"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert tuple(season_streams.correction_summary(spark, str(tmp_path / "state")).first()) == (2, 1, 2)
+    lanes = season_streams.corrected_lanes(season, spark, str(tmp_path / "state"))
+    assert {r.raceLaneInstanceID: r.timeTakenToCompleteRace for r in lanes.collect()} == {"l1": 29.0, "l2": 30.5}
