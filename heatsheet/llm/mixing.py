@@ -62,7 +62,7 @@ def _tilted(classes: DataFrame) -> DataFrame:
         now = now.withColumns({"taken": F.sum(words * rate).over(own), "slope": F.sum(words * rate * free).over(own)})
         much = F.col("taken") > F.col("target")
         now = now.withColumns({"low": F.when(much, F.col("low")).otherwise(F.col("tilt")), "high": F.when(much, F.col("tilt")).otherwise(F.col("high"))})
-        newton = F.col("tilt") - F.log(F.col("taken") / F.col("target")) * F.col("taken") / F.col("slope")
+        newton = F.col("tilt") - F.log(F.try_divide("taken", "target")) * F.try_divide("taken", "slope")
         inside = (newton > F.col("low")) & (newton < F.col("high"))
         halved = F.when(F.col("high") > 1e6, F.col("low") * 2 + 1).otherwise((F.col("low") + F.col("high")) / 2)
         now = now.withColumn("tilt", F.when(inside, newton).otherwise(halved))

@@ -78,7 +78,7 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, rejec
     ratios = stored(_log_ratio(stored(counts, "url-counts")), "url-model")
     scores = stored(_grams(lines, "host", "path", "rejected").join(ratios, "gram").groupBy("host", "path", "rejected").agg(F.avg("ratio").alias("score")), "url-scores")
     ends = scores.agg(*[F.percentile_approx(F.when(F.col("rejected") == kind, F.col("score")), at, 10_000) for kind, at in ((False, 0.99), (True, 0.01))]).first()
-    margin = None if None in ends else sum(ends) / 2
+    margin = None if None in tuple(ends) else sum(ends) / 2
     rule, verdict = matching_rule(rules)
     blocked = F.coalesce(F.col("score") > F.lit(margin).cast("double"), F.lit(False))
     return urls.join(scores.drop("rejected"), ["host", "path"], "left").select(
