@@ -73,7 +73,7 @@ def _features(terms: frozenset[str]):
     return run
 
 
-def fit(labelled: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS, fairness: float = 10.0, ridge: float = 0.1) -> ToxicityModel:
+def fit(labelled: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS, fairness: float = 10.0, ridge: float = 0.03) -> ToxicityModel:
     """Fit on ``labelled`` (``text``, ``label`` 0 or 1), whose size the caller bounds.
 
     Features that tell the classes apart beyond chance become features, ``MOST_WORDS`` at most.
