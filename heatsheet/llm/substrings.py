@@ -161,6 +161,8 @@ def remove_repeats(docs: DataFrame, length: int = 35, text_col: str = "text") ->
     partly = windows.join(again, "window").groupBy("context").agg(F.expr("bit_or(shiftleft(1L, nth))").alias("part"))
     whole = F.when(F.col("times") > 1, F.expr("shiftleft(1L, size) - 1"))
     repeated = contexts.join(partly, "context", "left").select("context", F.coalesce(whole, "part").alias("mask")).where("mask is not null")
+    # Stored first, so that the next join reads plain shuffles, which adaptive execution splits at a context all texts share.
+    repeated = stored(repeated, "repeat-masks")
     marks = spots.select("context", "key", "start").join(repeated, "context").groupBy("key").agg(F.collect_list(F.struct("start", "mask")).alias("marks"))
     left = _cut(docs.join(marks, "key", "left").select("rest", "text", "marks"), length)
     return left.select(*[F.col("text").alias(c) if c == text_col else F.col(f"rest.`{c}`") for c in columns], "n_words", "n_removed")
