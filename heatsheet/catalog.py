@@ -8,6 +8,8 @@ them under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from heatsheet.plans import advanced, checks, jobs, repairs, reports
@@ -267,7 +269,8 @@ def season_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekly_incremental_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     season = _season(spark, tables_dir)
-    root = work_dir(spark, "heatsheet", "weekly_fact", jobs.input_fingerprint(spark, tables_dir))
+    name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]  # one lasting folder for each season folder
+    root = work_dir(spark, "heatsheet", "weekly_fact", name)
     return jobs.weekly_incremental_publish(spark, season, root, jobs.season_weeks(season))
 
 

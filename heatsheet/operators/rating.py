@@ -32,7 +32,8 @@ def fit_ratings(
     """Ratings per (entity, category) after fitting every period in turn.
 
     ``entries`` holds one row per entrant of a contest with ``order`` the
-    finishing order (lower is better; NULL rows are not rated). Returns
+    finishing order (lower is better). Rows where it is NULL move no rating;
+    who never met a rated opponent keeps ``base`` with 0 contests. Returns
     ``entity, *category, rating, contests``.
     """
     spark = entries.sparkSession
@@ -49,7 +50,7 @@ def fit_ratings(
         .checkpoint()
     )
     periods = sorted(r[0] for r in scored.select(period).distinct().collect())
-    ratings = scored.select(*keys).distinct().withColumn("rating", F.lit(base)).withColumn("contests", F.lit(0).cast("long"))
+    ratings = entries.select(*keys).distinct().withColumn("rating", F.lit(base)).withColumn("contests", F.lit(0).cast("long"))
     for p in periods:
         rows = scored.where(F.col(period) == p).join(ratings, keys)
         field = F.sum("rating").over(w)

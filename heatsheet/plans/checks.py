@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from heatsheet.operators import quality as q
 from heatsheet.operators.quality import range_violation
 from heatsheet.plans.season import Season
-from heatsheet.spec import RANGE_ORDER, SPECS, TABLE_ORDER, foreign_keys
+from heatsheet.spec import SPECS, TABLE_ORDER, foreign_keys
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -34,7 +34,7 @@ def check_allowed_values(season: Season) -> DataFrame:
 
 def check_range(season: Season) -> DataFrame:
     t = season.cleaned
-    return _union([q.out_of_range(t[n], n, col, *SPECS[n].ranges[col]) for n, col in RANGE_ORDER])
+    return _union([q.out_of_range(t[n], n, col, *SPECS[n].ranges[col]) for n in TABLE_ORDER for col in SPECS[n].ranges])
 
 
 def check_primary_key(season: Season) -> DataFrame:
@@ -61,9 +61,10 @@ def constraint_audit(season: Season) -> DataFrame:
     """One row per (cleaned row, broken rule): ``table_name, rule, row_key``.
 
     Rule texts are ``KIND:COLUMNS`` with KIND one of not_null, allowed,
-    range, primary_key, unique and foreign_key.
+    range, primary_key, unique and foreign_key. The tables are cleaned and
+    stored once, then checked.
     """
-    t = season.cleaned
+    t = season.settled().cleaned
     frames = []
     for n in TABLE_ORDER:
         spec = SPECS[n]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from heatsheet.operators.clean import changed
 from heatsheet.operators.merge import merge_by_key
 from heatsheet.plans import checks
 from heatsheet.plans.season import (
+    LazyTables,
     Season,
     competitor_dim,
     nomination_audit,
@@ -29,6 +31,7 @@ from heatsheet.plans.season import (
     weekly_trends,
 )
 from heatsheet.sources.store import TableSet, hadoop_fs, list_children, parquet_writer, write_text
+from heatsheet.sources.tables import ensure_checkpoint_dir
 from heatsheet.spec import TABLE_ORDER
 
 VIEW_NAMES = ["race_results", "competitor_dim", "season_points", "weekly_trends", "coach_scorecard", "nomination_audit"]
@@ -106,6 +109,7 @@ def season_load(spark: SparkSession, season: Season, published_root: str) -> Dat
     any table has a violation nothing is written and the previously
     published version stays current.
     """
+    season = season.settled()
     audit = checks.constraint_audit(season)
     counts = {r["table_name"]: r["n"] for r in audit.groupBy("table_name").agg(F.count("*").alias("n")).collect()}
     loaded = sum(counts.values()) == 0
@@ -178,16 +182,27 @@ def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
     return hashlib.sha256("\n".join(sorted(items)).encode()).hexdigest()[:16]
 
 
+def refresh_run(spark: SparkSession, runs_dir: str, fingerprint: str) -> str:
+    """The folder of the newest run if that run read this input, else a folder for a new run.
+
+    An older run's records say nothing about what is published now, since a run on
+    another input has replaced its outputs.
+    """
+    newest = max(list_children(spark, runs_dir), default="")
+    name = newest if newest.endswith(f"-{fingerprint}") else f"{int(time.time() * 1000):015d}-{fingerprint}"
+    return f"{runs_dir}/{name}"
+
+
 def season_refresh(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Extract, load, then export, resuming from the last finished stage.
 
     Each stage commits its output atomically and then records a small stage
-    file under ``<root>/runs/<input fingerprint>/``. A run started again on
-    the same input skips recorded stages and reuses their committed output,
-    so a stop at any point never leaves a partly replaced output and never
-    repeats a finished stage.
+    file in the run's folder. The newest run is taken up again if it read the
+    same input: its recorded stages are skipped and their committed output is
+    reused. Any other input starts a new run, so the published tables always
+    belong to the input refreshed last.
     """
-    run_dir = f"{root}/runs/{input_fingerprint(spark, tables_dir)}"
+    run_dir = refresh_run(spark, f"{root}/runs", input_fingerprint(spark, tables_dir))
     done = set(list_children(spark, run_dir))
 
     def record(stage: str, info: dict) -> None:
@@ -205,7 +220,7 @@ def season_refresh(spark: SparkSession, tables_dir: str, root: str) -> DataFrame
     if "load.json" in done:
         ld = recorded("load")
     else:
-        cleaned = Season.from_cleaned(spark, {n: spark.read.parquet(f"{ex['version']}/{_file(n)}") for n in TABLE_ORDER})
+        cleaned = Season.from_cleaned(spark, {n: spark.read.parquet(f"{ex['version']}/{_file(n)}") for n in TABLE_ORDER}, stored=True)
         report = season_load(spark, cleaned, f"{root}/published")
         rows = report.collect()
         ok = all(r["status"] == "loaded" for r in rows)
@@ -233,10 +248,31 @@ def season_refresh(spark: SparkSession, tables_dir: str, root: str) -> DataFrame
 # incremental publishing ------------------------------------------------------------
 
 
+def week_of_season(season: Season, week: int) -> Season:
+    """The season with only the races and lanes of one week's meets, cut before any repair.
+
+    Repairs never reach from one race into another, so the week's rows come out as in the whole season.
+    """
+    raw = season.raw
+    meets = raw["meets"].where(F.col("weekOfCompetition") == week)
+    events = raw["meet_events"].join(meets, "racemeetInstanceID", "left_semi")
+    races = raw["races"].join(events, "racemeetEventInstanceID", "left_semi")
+    lanes = raw["race_lanes"].join(races, "raceInstanceID", "left_semi")
+    cut = {"meets": meets, "meet_events": events, "races": races, "race_lanes": lanes}
+    return Season(season.spark, LazyTables(list(raw), lambda n: cut[n] if n in cut else raw[n]))
+
+
 def publish_week(season: Season, fact_root: str, week: int) -> None:
-    """Store one week's flat result fact as partition ``week`` of ``fact_root``, replacing only it."""
-    rows = race_results(season).where(F.col("week") == week)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week").parquet(fact_root)
+    """Store one week's flat result fact as partition ``week`` of ``fact_root``, replacing only it.
+
+    A week without rows replaces its partition by an empty one.
+    """
+    ensure_checkpoint_dir(season.spark)
+    rows = race_results(week_of_season(season, week)).checkpoint()
+    if rows.isEmpty():
+        rows.drop("week").write.mode("overwrite").parquet(f"{fact_root}/week={week}")
+    else:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week").parquet(fact_root)
 
 
 def weekly_incremental_publish(spark: SparkSession, season: Season, fact_root: str, weeks: list[int]) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from heatsheet.functions import normalize_date, normalize_id, normalize_time, round_ratio
 from heatsheet.operators.clean import dedupe_keep_first, drop_copies, null_out_duplicates
-from heatsheet.sources.tables import BROADCAST_ROW_LIMIT, holds_at_most, read_table, table_path
+from heatsheet.sources.tables import BROADCAST_ROW_LIMIT, holds_at_most, new_run_dir, read_table, table_path
 from heatsheet.spec import SPECS, TABLE_ORDER
 
 NOT_COMPLETED = ("DNS", "DNF", "DSQ")
@@ -43,6 +43,7 @@ class Season:
         self.spark = spark
         self.raw = tables
         self.source_dir = source_dir
+        self._stored = False
 
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str) -> Season:
@@ -50,9 +51,10 @@ class Season:
         return cls(spark, LazyTables(TABLE_ORDER, lambda n: read_table(spark, tables_dir, n)), tables_dir)
 
     @classmethod
-    def from_cleaned(cls, spark: SparkSession, tables: Mapping[str, DataFrame]) -> Season:
-        """A season whose tables are already clean (published tables, or a stream's state)."""
+    def from_cleaned(cls, spark: SparkSession, tables: Mapping[str, DataFrame], stored: bool = False) -> Season:
+        """A season whose tables are already clean (published tables, or a stream's state); ``stored`` if reading them costs no more than a scan."""
         season = cls(spark, tables)
+        season._stored = stored
         season.__dict__["cleaned"] = tables
         return season
 
@@ -61,6 +63,24 @@ class Season:
         raw = self.raw
         return LazyTables(list(raw), lambda n: clean_table(n, raw[n]))
 
+    def settled(self) -> Season:
+        """This season with its growing tables cleaned once and stored in the shared folder.
+
+        For jobs that read the cleaned tables many times; the repairs would otherwise run for each read.
+        """
+        if self._stored:
+            return self
+
+        def build(name: str) -> DataFrame:
+            df = self.cleaned[name]
+            if SPECS[name].lookup:
+                return df
+            path = new_run_dir(self.spark, "cleaned")
+            df.write.parquet(path)
+            return self.spark.read.schema(df.schema).parquet(path)
+
+        return Season.from_cleaned(self.spark, LazyTables(list(self.raw), build), stored=True)
+
     def lookup(self, name: str) -> DataFrame:
         """A cleaned lookup table, broadcast-hinted only if its row count is within the bound."""
         df = self.cleaned[name]
@@ -123,11 +143,6 @@ def clean_table(name: str, df: DataFrame) -> DataFrame:
     return df.select(*SPECS[name].column_names) if name in SPECS else df
 
 
-def clean_tables(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The repairs every job relies on; all other columns pass through unchanged."""
-    return {n: clean_table(n, df) for n, df in raw.items()}
-
-
 class LazyTables(Mapping):
     """Tables by name, each built on first access and then kept."""
 
@@ -418,7 +433,6 @@ __all__ = [
     "PLACES",
     "Season",
     "TABLE_ORDER",
-    "clean_tables",
     "coach_scorecard",
     "competitor_dim",
     "nomination_audit",

@@ -35,11 +35,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file in one call (creation is atomic on the supported file systems)."""
+    """Create a small new file that is either complete or absent: written under another name, then renamed."""
     fs, p = hadoop_fs(spark, path)
-    out = fs.create(p, True)
+    _, draft = hadoop_fs(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    out = fs.create(draft, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if not fs.rename(draft, p):
+        raise OSError(f"cannot create {path}")
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:

@@ -163,18 +163,6 @@ SPECS: dict[str, TableSpec] = {
 # Parents first, so a load or a check can walk the tables in this order.
 TABLE_ORDER = list(SPECS)
 
-# Rule order of the range checks, as (table, column); every other rule kind
-# follows the table order above.
-RANGE_ORDER = [
-    ("swimmers", "age"),
-    ("divisions", "age"),
-    ("meets", "weekOfCompetition"),
-    ("lane_types", "laneNumber"),
-    ("event_types", "distancePerLeg"),
-    ("event_types", "numberOfLegs"),
-    ("result_types", "points"),
-]
-
 
 def foreign_keys() -> list[tuple[str, str, str]]:
     """Every declared relation as (child table, child column, parent table).

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from heatsheet import catalog
+from heatsheet.operators.merge import merge_by_key
 from heatsheet.plans import jobs
 from heatsheet.plans.reference_sql import VIEWS
 from heatsheet.plans.season import Season
@@ -116,3 +117,74 @@ def test_csv_extracts_load_losslessly(spark, root):
     for n in TABLE_ORDER:
         back = store.read(f"{n}.parquet")
         assert sorted(back.collect()) == sorted(good.cleaned[n].collect()), n
+
+
+def small_season(spark, root, name, time):
+    """A made-up season that keeps every rule, stored as a tables folder."""
+    from tests.season_builder import build, lane, nomination, race, swimmer
+
+    season = build(
+        spark,
+        swimmers=[swimmer("swmr01"), swimmer("swmr02")],
+        races=[race("r1", 1, 1), race("r2", 2, 1)],
+        lanes=[lane("l1", "r1", 1, "swmr01", "1st", time, 1), lane("l2", "r2", 1, "swmr02", "1st", time, 2)],
+        nominations=[nomination("n1", "swmr02", 1, 1, 1)],
+    )
+    for n in TABLE_ORDER:
+        season.raw[n].coalesce(1).write.parquet(f"{root}/{name}/{n}.parquet")
+    return f"{root}/{name}"
+
+
+def published_times(spark, root):
+    return {r[0] for r in TableSet(spark, f"{root}/published").read("race_lanes.parquet").select("timeTakenToCompleteRace").collect()}
+
+
+def test_refresh_publishes_the_input_refreshed_last(spark, root):
+    a, b = small_season(spark, root, "a", 30.0), small_season(spark, root, "b", 40.0)
+    out = f"{root}/refresh"
+    for tables, time in ((a, 30.0), (b, 40.0), (a, 30.0)):
+        assert {r["status"] for r in jobs.season_refresh(spark, tables, out).collect()} == {"done"}
+        assert published_times(spark, out) == {time}
+
+
+def test_refresh_recovers_from_a_stop_after_every_stage(spark, root, monkeypatch):
+    tables, out, write = small_season(spark, root, "a", 30.0), f"{root}/refresh", jobs.write_text
+    for stage in ("extract", "load", "export"):
+
+        def stop(session, path, text, stage=stage):
+            if path.endswith(f"{stage}.json"):
+                raise KeyboardInterrupt
+            write(session, path, text)
+
+        monkeypatch.setattr(jobs, "write_text", stop)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.season_refresh(spark, tables, out)
+    monkeypatch.setattr(jobs, "write_text", write)
+    assert [r["status"] for r in jobs.season_refresh(spark, tables, out).collect()] == ["done"] * 3
+    assert published_times(spark, out) == {30.0}
+
+
+def test_emptied_and_changed_weeks_replace_only_themselves(spark, root):
+    from tests.season_builder import build, lane, race, swimmer
+
+    def season(lanes):
+        return build(spark, swimmers=[swimmer("swmr01"), swimmer("swmr02")], races=[race("r1", 1, 1), race("r2", 2, 1)], lanes=lanes)
+
+    one, two = lane("l1", "r1", 1, "swmr01", "1st", 30.0, 1), lane("l2", "r2", 1, "swmr02", "1st", 31.0, 2)
+    more = lane("l3", "r1", 2, "swmr02", "2nd", 33.0, 3)
+    fact = f"{root}/fact"
+    assert dict(jobs.weekly_incremental_publish(spark, season([one, two]), fact, [1, 2]).collect()) == {1: 1, 2: 1}
+    before = sorted(os.listdir(f"{fact}/week=1"))
+    jobs.publish_week(season([one, more]), fact, 2)  # week 2 has no rows any more
+    assert sorted(os.listdir(f"{fact}/week=1")) == before
+    assert {r["raceLaneInstanceID"] for r in spark.read.parquet(fact).collect()} == {"l1"}
+    jobs.publish_week(season([one, more]), fact, 1)
+    assert {r["raceLaneInstanceID"] for r in spark.read.parquet(fact).collect()} == {"l1", "l3"}
+
+
+def test_merge_takes_the_newest_of_repeated_keys_and_can_be_repeated(spark):
+    target = spark.createDataFrame([("a", 1, 0), ("b", 1, 0)], "k string, v int, at int")
+    updates = spark.createDataFrame([("a", 9, 1), ("a", 5, 2), ("c", 7, 1)], "k string, v int, at int")
+    once = merge_by_key(target, updates, ["k"], newest="at")
+    assert sorted(map(tuple, once.collect())) == [("a", 5, 2), ("b", 1, 0), ("c", 7, 1)]
+    assert sorted(merge_by_key(once, updates, ["k"], newest="at").collect()) == sorted(once.collect())
