@@ -9,14 +9,16 @@ them under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import hashlib
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatsheet.plans import advanced, checks, jobs, repairs, reports
+from heatsheet.plans import advanced, checks, jobs, officiating, repairs, reports, season_cards
 from heatsheet.plans import season as views
 from heatsheet.plans.season import Season
 from heatsheet.sources import csv
-from heatsheet.sources.tables import work_dir
+from heatsheet.sources.store import TableSet, parquet_writer
+from heatsheet.sources.tables import ensure_checkpoint_dir, work_dir
 from heatsheet.spec import SPECS
 
 
@@ -318,3 +320,31 @@ def dnf_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def view_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return advanced.view_query(_season(spark, tables_dir))
+
+
+# officials, season cards, clashes and public results ------------------------------
+
+
+def official_duty_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = officiating.read_officiating(spark, tables_dir)
+    return officiating.duty_roster(t["officials"], t["role_types"], t["official_racemeet_roles"], t["meets"])
+
+
+def officiating_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return officiating.officiating_load(spark, officiating.read_officiating(spark, tables_dir), work_dir(spark, "heatsheet", "officiating"))
+
+
+def swimmer_season_card(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return season_cards.swimmer_season_card(_season(spark, tables_dir))
+
+
+def timetable_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return season_cards.timetable_clashes(_season(spark, tables_dir))
+
+
+def public_results(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Publish and return the results without personal data; without a ``secret``, IDs are new on every run."""
+    rows = season_cards.public_results(_season(spark, tables_dir), secret or secrets.token_hex(32))
+    version = TableSet(spark, work_dir(spark, "heatsheet", "public")).commit({"results": parquet_writer(rows)})
+    return spark.read.parquet(f"{version}/results")

@@ -32,11 +32,17 @@ class TableSpec:
     ranges: dict[str, tuple[int | None, int | None]] = field(default_factory=dict)
     unique: tuple[tuple[str, ...], ...] = ()
     lookup: bool = False
+    keys: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
         return self.columns[0][0]
 
+    @property
+    def primary_key(self) -> tuple[str, ...]:
+        """The declared key columns; the first column unless several are declared."""
+        return self.keys or (self.key,)
+
     @property
     def column_names(self) -> list[str]:
         return [c for c, _ in self.columns]
@@ -160,6 +166,32 @@ SPECS: dict[str, TableSpec] = {
     ]
 }
 
+# The officiating tables, checked and published on their own.
+OFFICIATING: dict[str, TableSpec] = {
+    s.name: s
+    for s in [
+        TableSpec(
+            "officials",
+            (("officialID", S), ("firstName", S), ("lastName", S), ("employeeStartDate", T), ("activeStatus", S)),
+            allowed={"activeStatus": ("ACTIVE", "INACTIVE")},
+            lookup=True,
+        ),
+        TableSpec(
+            "role_types",
+            (("roleTypeID", S), ("roleTitle", S), ("roleDescription", S), ("numberRequired", I)),
+            nullable=("roleDescription",),
+            ranges={"numberRequired": (1, None)},
+            lookup=True,
+        ),
+        TableSpec(
+            "official_racemeet_roles",
+            (("officialID", S), ("racemeetInstanceID", S), ("roleTypeID", S)),
+            keys=("officialID", "racemeetInstanceID"),
+            lookup=True,
+        ),
+    ]
+}
+
 # Parents first, so a load or a check can walk the tables in this order.
 TABLE_ORDER = list(SPECS)
 
