@@ -156,6 +156,7 @@ def remove_repeats(docs: DataFrame, length: int = 35, text_col: str = "text") ->
     contexts = stored(contexts.select("context", "seed", "times", "at.*"), "repeat-contexts")
     unsettled = contexts.groupBy("seed").agg(F.count("*").alias("kinds"), F.min("times").alias("least")).where("kinds > 1 and least = 1")
     examples = contexts.join(unsettled.select("seed"), "seed").groupBy("key").agg(F.collect_list(F.struct("context", "start", "size")).alias("found"))
+    examples = stored(examples, "repeat-examples")  # so that the join can split a text with many copies
     windows = stored(_compare(docs.join(examples, "key").select("text", "found"), length), "repeat-windows")
     again = windows.groupBy("window").agg(F.count_distinct("context").alias("n")).where("n > 1").select("window")
     partly = windows.join(again, "window").groupBy("context").agg(F.expr("bit_or(shiftleft(1L, nth))").alias("part"))
@@ -163,7 +164,9 @@ def remove_repeats(docs: DataFrame, length: int = 35, text_col: str = "text") ->
     repeated = contexts.join(partly, "context", "left").select("context", F.coalesce(whole, "part").alias("mask")).where("mask is not null")
     # Stored first, so that the next join reads plain shuffles, which adaptive execution splits at a context all texts share.
     repeated = stored(repeated, "repeat-masks")
-    marks = spots.select("context", "key", "start").join(repeated, "context").groupBy("key").agg(F.collect_list(F.struct("start", "mask")).alias("marks"))
+    # Copies of a text share their key and their marks, so each mark is taken once.
+    marks = spots.select("context", "key", "start").distinct().join(repeated, "context").groupBy("key").agg(F.collect_list(F.struct("start", "mask")).alias("marks"))
+    marks = stored(marks, "repeat-marks")  # for the same reason as the examples
     left = _cut(docs.join(marks, "key", "left").select("rest", "text", "marks"), length)
     return left.select(*[F.col("text").alias(c) if c == text_col else F.col(f"rest.`{c}`") for c in columns], "n_words", "n_removed")
 

@@ -43,6 +43,20 @@ def test_repeats_match_brute_force(docs, texts):
         assert row.text.encode().split() == [x for i, x in enumerate(w) if i not in gone] and row.key == "clash"
 
 
+def test_marks_of_copies_are_those_of_one_text(spark, monkeypatch):
+    longest, cut = [], substrings._cut
+
+    def watched(docs, length):
+        longest.append(docs.agg(F.max(F.size("marks"))).first()[0])
+        return cut(docs, length)
+
+    monkeypatch.setattr(substrings, "_cut", watched)
+    copies = spark.createDataFrame([(i, words(50, 200)) for i in range(60)], "doc_id long, text string")
+    got = substrings.remove_repeats(copies).collect()
+    assert len(got) == 60 and all((r.n_words, r.n_removed, r.text) == (200, 200, "") for r in got)
+    assert 0 < longest[0] <= 200 - 34
+
+
 def test_fingerprints_match_definition(docs, texts):
     got = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     for i, text in enumerate(texts):
