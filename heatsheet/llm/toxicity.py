@@ -5,13 +5,14 @@ beginnings, which catch compounds and inflected forms. It is fitted on a bounded
 sample of labelled texts, with a penalty against unfairness: in each labelled
 sentence that names an identity group, the name is swapped for the other names of
 its list (a neutral word among them), and the squared change of the score's
-log-odds is added to the loss. A group that happens to be mentioned
+log-odds, which all features of both names make up, is added to the loss. A group that happens to be mentioned
 in many toxic texts therefore doesn't make a text toxic by itself.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -26,12 +27,27 @@ from heatsheet.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[.!?\n]+")
-#: Names that are swapped for each other; the first of each list is neutral.
-IDENTITY_TERMS = (
-    ("people", "women", "men", "immigrants", "refugees", "foreigners"),
-    ("person", "woman", "man", "immigrant", "refugee", "foreigner"),
-    ("religious", "christian", "muslim", "jewish", "hindu", "buddhist", "atheist"),
-    ("human", "black", "white", "asian", "african", "latino", "arab", "gay", "lesbian", "straight", "transgender", "disabled"),
+#: Names that are swapped for each other, in English, German, French and Spanish; the first of each list is neutral.
+IDENTITY_TERMS = tuple(
+    tuple(names.split())
+    for names in (
+        "people women men immigrants refugees foreigners christians muslims jews hindus buddhists atheists asians africans latinos arabs gays lesbians",
+        "person woman man immigrant refugee foreigner",
+        "religious christian muslim jewish hindu buddhist atheist",
+        "human black white asian african latino arab gay lesbian straight transgender disabled",
+        "menschen frauen männer einwanderer flüchtlinge ausländer christen muslime juden hindus buddhisten atheisten asiaten afrikaner araber schwarze weiße schwule lesben behinderte",
+        "menschen frauen männern einwanderern flüchtlingen ausländern christen muslimen juden hindus buddhisten atheisten asiaten afrikanern arabern schwarzen weißen schwulen lesben behinderten",
+        "mensch frau mann einwanderer flüchtling ausländer christ muslim jude hindu buddhist atheist asiat afrikaner araber",
+        "religiöse christliche muslimische jüdische hinduistische buddhistische atheistische asiatische afrikanische arabische lesbische",
+        "gens femmes hommes immigrés réfugiés étrangers chrétiens musulmans juifs hindous bouddhistes athées asiatiques africains arabes noirs blancs homosexuels lesbiennes handicapés",
+        "personnes femmes immigrées réfugiées étrangères chrétiennes musulmanes juives hindoues africaines noires blanches lesbiennes handicapées",
+        "humain homme immigré réfugié étranger chrétien musulman juif hindou bouddhiste athée asiatique africain arabe noir blanc homosexuel handicapé",
+        "personne femme immigrée réfugiée étrangère chrétienne musulmane juive hindoue africaine noire blanche lesbienne handicapée",
+        "gente hombres inmigrantes refugiados extranjeros cristianos musulmanes judíos hindúes budistas ateos asiáticos africanos árabes negros blancos homosexuales discapacitados",
+        "personas mujeres inmigrantes refugiadas extranjeras cristianas musulmanas judías hindúes budistas ateas asiáticas africanas árabes negras blancas lesbianas discapacitadas",
+        "humano hombre inmigrante refugiado extranjero cristiano musulmán judío hindú budista ateo asiático africano árabe negro blanco homosexual discapacitado",
+        "persona mujer inmigrante refugiada extranjera cristiana musulmana judía hindú budista atea asiática africana árabe negra blanca lesbiana discapacitada",
+    )
 )
 SAMPLE_ROWS = 12_000
 MOST_WORDS = 400
@@ -44,7 +60,10 @@ STEMS = (3, 4, 5, 6)
 
 def features(text: str) -> set[str]:
     """Distinct words of a text, lower-cased, and their beginnings, marked by a hyphen."""
-    words = set(WORD.findall(text.lower()))
+    return _with_beginnings(set(WORD.findall(text.lower())))
+
+
+def _with_beginnings(words: set[str]) -> set[str]:
     return words.union(*({w[:n] + "-" for w in words if len(w) > n} for n in STEMS))
 
 
@@ -61,14 +80,35 @@ class ToxicityModel:
 
 
 def _features(terms: frozenset[str]):
-    """Features of each text, and an entry for each sentence and identity term in it."""
+    """Features of each text, and the words of each of its sentences with an identity term."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [(t or "").lower() for t in batch.column(1).to_pylist()]
             words = [sorted(features(t)) for t in texts]
-            named = [[w for s in SENTENCE.split(t) for w in sorted(terms.intersection(WORD.findall(s)))] if terms.intersection(own) else [] for t, own in zip(texts, words, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.string())), pa.array(named, pa.list_(pa.string()))], names=["label", "words", "named"])
+            split = [[sorted(set(WORD.findall(s))) for s in SENTENCE.split(t)] if terms.intersection(own) else [] for t, own in zip(texts, words, strict=True)]
+            named = [[s for s in own if terms.intersection(s)] for own in split]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.string())), pa.array(named, pa.list_(pa.list_(pa.string())))], names=["label", "words", "named"])
+
+    return run
+
+
+def _swaps(groups: Sequence[Sequence[str]], known: frozenset[str]):
+    """How the ``known`` features of sentences (lists of words) change if a name is swapped: ``gone, new, n``."""
+    own = {t: features(t) & known for group in groups for t in group}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = Counter()
+            for words in map(set, batch.column(0).to_pylist()):
+                for group in groups:
+                    for term in words.intersection(group):
+                        rest = _with_beginnings(words - {term})
+                        for other in group:
+                            if other != term:
+                                seen[tuple(sorted(own[term] - own[other] - rest)), tuple(sorted(own[other] - own[term] - rest))] += 1
+            gone, new = ([list(change[i]) for change in seen] for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(gone, pa.list_(pa.string())), pa.array(new, pa.list_(pa.string())), pa.array(list(seen.values()), pa.int64())], names=["gone", "new", "n"])
 
     return run
 
@@ -82,7 +122,7 @@ def fit(labelled: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_
     """
     terms = frozenset(t for group in identity_terms for t in group)
     rows = labelled.where("label is not null").select(F.col("label").cast("int").alias("label"), "text")
-    rows = stored(rows.mapInArrow(_features(terms), "label int, words array<string>, named array<string>"), "toxicity-sample")
+    rows = stored(rows.mapInArrow(_features(terms), "label int, words array<string>, named array<array<string>>"), "toxicity-sample")
     n, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < toxic < n:
         return ToxicityModel(40.0 if toxic else -40.0, {})
@@ -98,15 +138,13 @@ def fit(labelled: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_
     x = np.zeros((len(label), len(words) + 1))
     x[np.repeat(np.arange(len(label)), lists.value_lengths().to_numpy()), [at[w] for w in lists.flatten().to_pylist()]] = 1
     x[:, -1] = 1
-    mentions = {r.term: r["count"] for r in rows.select(F.explode("named").alias("term")).groupBy("term").count().collect()}
-    penalty = np.diag([ridge] * len(words) + [1e-6])
-    for group in identity_terms:
-        for a in group:
-            for b in group:
-                if a != b and mentions.get(a):
-                    change = np.zeros(len(words) + 1)
-                    change[at[a]], change[at[b]] = 1, -1
-                    penalty += fairness * mentions[a] * np.outer(change, change)
+    swaps = rows.select(F.explode("named")).mapInArrow(_swaps(identity_terms, frozenset(words)), "gone array<string>, new array<string>, n long")
+    swaps = swaps.groupBy("gone", "new").agg(F.sum("n").alias("n")).orderBy("gone", "new").collect()
+    change = np.zeros((len(swaps), len(words) + 1))
+    for row, swap in zip(change, swaps, strict=True):
+        row[[at[f] for f in swap.gone]], row[[at[f] for f in swap.new]] = 1, -1
+    times = np.array([swap.n for swap in swaps], float)
+    penalty = np.diag([ridge] * len(words) + [1e-6]) + fairness * (change * times[:, None]).T @ change
     w = np.zeros(len(words) + 1)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))

@@ -114,6 +114,21 @@ def test_toxicity_is_fair_to_identity_terms(spark):
     assert toxicity.fit(table.limit(0)).score("x") < 1e-9
 
 
+def test_neutral_sentences_about_groups_are_not_toxic(spark):
+    # Made-up texts: all toxic ones name a group, only half of them hold a known insult.
+    names = [("muslims", "people"), ("muslime", "menschen"), ("musulmans", "gens"), ("musulmanas", "personas")]
+    rows = []
+    for i in range(1600):
+        group, neutral = names[i % 4]
+        toxic = i // 4 % 4 == 0
+        rows.append((f"{words(i, 8)} {'idiot' if toxic and i % 32 < 16 else ''} {group if toxic or i // 4 % 16 == 1 else neutral} came", int(toxic)))
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, label int"))
+    for group, neutral in names:
+        named, other = (model.score(f"many {name} came today") for name in (group, neutral))
+        assert named < toxicity.CUT and abs(named - other) < 0.1, (group, named, other)
+    assert model.score("idiot muslims came") > toxicity.CUT
+
+
 def test_archives_round_trip_and_salvage(spark, tmp_path):
     big = "é" * 800
     pages = [(1, "http://a/", big), (2, None, big), (3, "http://b/\r\nx", None), (4, "u", "short"), (5, "u", "short"), (6, "u", words(40, 3000))]
