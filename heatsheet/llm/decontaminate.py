@@ -61,7 +61,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     case is ignored. Null and empty texts on either side match nothing. Rows that repeat in
     either table give one row. A null id is reported as null. Other columns are ignored.
     """
-    docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
+    return _leaks(docs, benchmark).groupBy("doc_id", "item_id").agg(F.max("agreeing").alias("agreeing"))
+
+
+def _key() -> Column:
+    """Equal for rows alike in id and text."""
+    return F.xxhash64("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``key, doc_id, item_id, agreeing`` for each place where a document contains an item."""
+    docs = docs.select("doc_id", "text", _key().alias("key"))
     items = benchmark.select("item_id", _words("text").alias("words")).where("size(words) > 0").distinct()
     wanted = _seeds(items.withColumn("passage", F.col("words")), ["item_id", "passage"])
     marks = bounded_broadcast(wanted.select("item_id", F.xxhash64("passage").alias("passage"), F.col("at").alias("item_at"), "seed"), BROADCAST_SEEDS)
@@ -69,8 +79,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = stored(found.select("key", "item_id", "passage", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "leak-hits")
     pairs = hits.join(items.select(F.xxhash64("words").alias("passage"), F.col("words").alias("item")).distinct(), "passage")
     lined = pairs.join(docs, "key").withColumn("agreeing", _agreeing(F.col("item"), _words("text"), F.col("shift")))
-    leaks = lined.where(F.col("agreeing") >= AGREE * F.least(F.size("item"), F.lit(WINDOW)))
-    return leaks.groupBy("doc_id", "item_id").agg(F.max("agreeing").alias("agreeing"))
+    return lined.where(F.col("agreeing") >= AGREE * F.least(F.size("item"), F.lit(WINDOW))).select("key", "doc_id", "item_id", "agreeing")
 
 
 def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,5 +88,6 @@ def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark passage; rows without an id stay."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that contain a benchmark passage, with or without an id."""
+    leaks = _leaks(docs, benchmark).select(F.col("key").alias("_key")).distinct()
+    return docs.withColumn("_key", _key()).join(leaks, "_key", "left_anti").select(docs.columns)

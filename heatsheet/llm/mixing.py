@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatsheet.llm.storage import stored
+from heatsheet.llm.storage import stored, with_row_key
 from heatsheet.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -101,10 +101,16 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     ``copies`` (0 to ``MOST_COPIES``) and ``taken`` (copies times size), one row per row of
     ``docs``. Documents without a source form a source of their own. Null and empty texts
     have size 0 and are taken 0 times. The choice among documents of one source and size follows a
-    hash of ``doc_id``, so reruns agree. No rows give no rows; other columns are ignored.
+    hash of ``doc_id`` (of the text without one), so reruns agree. No rows give no rows; other columns are ignored.
     """
+    return _decided(docs, weights).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def _decided(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, *also: str) -> DataFrame:
+    """``doc_id, size, source_size, target, copies`` and the columns ``also`` for each row of ``docs``."""
     size = F.when(F.col("text").isNull(), 0).otherwise(_size(F.col("text"))).cast("long")
-    sized = docs.select("doc_id", "source", size.alias("size")).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)))
+    draw = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    sized = docs.select("doc_id", *also, "source", size.alias("size"), draw.alias("draw")).withColumn("part", F.pmod("draw", F.lit(PARTS)))
     sized = stored(sized, "mix-sizes")
     key = ["source", "size"]
     parts = sized.groupBy(*key, "part").agg(F.count("*").alias("part_n"))
@@ -118,10 +124,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     share = lambda docs_before: F.floor((F.col("copies") % F.col("n")) * docs_before / F.col("n"))
     spread = spread.withColumn("upto", upto).select(*key, "part", "source_size", "target", F.floor(F.col("copies") / F.col("n")).alias("each"), (share(F.col("upto")) - share(F.col("upto") - F.col("part_n"))).alias("extra"))
     joined = sized.join(spread, same(sized, spread, [*key, "part"])).drop(*[spread[c] for c in [*key, "part"]])
-    rank = F.row_number().over(Window.partitionBy(*key, "part").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id"))
+    rank = F.row_number().over(Window.partitionBy(*key, "part").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id", "draw"))
     copies = F.when(F.col("size") == 0, 0).otherwise(F.col("each") + (rank <= F.col("extra")).cast("int")).cast("int")
-    chosen = joined.withColumn("copies", copies)
-    return chosen.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+    return joined.withColumn("copies", copies)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,9 +135,10 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def take_mix(docs: DataFrame) -> DataFrame:
-    """The mixed corpus itself: each document as many times as the mix takes it, numbered by ``copy``.
+    """The mixed corpus itself: each row as many times as the mix takes it, numbered by ``copy``.
 
-    Needs unique ids; rows without an id can't be matched with their copies and are left out.
+    Repeated rows and rows without an id are documents of their own.
     """
-    copies = mix(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return docs.join(copies, "doc_id")
+    keyed = with_row_key(docs, "mix-rows")
+    copies = _decided(keyed, WEIGHTS, "_row").where("copies > 0").select("_row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return keyed.join(copies, "_row").select(*docs.columns, "copy")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatsheet.llm.components import components
-from heatsheet.llm.storage import stored
+from heatsheet.llm.storage import stored, with_row_key
 from heatsheet.sources.tables import read_table
 
 SEGMENTS = 8
@@ -118,13 +118,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``.
+    """``docs`` with one row of each near-duplicate group: one with the smallest ``doc_id``.
 
-    Rows without an id can't be told apart and are all kept.
+    Of repeated rows one stays. A row without an id stays only in a group without ids.
     """
-    groups = near_duplicates(docs, shingle, max_bits)
-    extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti")
+    keyed = with_row_key(docs, "simhash-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicates(keyed.select(order.alias("place"), "text"), shingle, max_bits, id_col="place")
+    extra = groups.where("place <=> component_id = false").select("place._row")
+    return keyed.join(extra, "_row", "left_anti").select(docs.columns)
 
 
 def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from heatsheet.sources.tables import new_run_dir
 
@@ -16,3 +17,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_key(df: DataFrame, name: str) -> DataFrame:
+    """``df``, stored, with a unique ``_row`` that tells equal rows and rows without an id apart."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), name)
