@@ -6,12 +6,14 @@ write to. It ends each row with a separator; a gzip member ends with the high by
 its length, which is zero below 16 MiB, so the separator is that byte.
 
 The reader checks each record: the gzip checksum, the header, the lengths and the payload's
-digest. After a failed check it searches for the next gzip member or version line that
-holds a valid record, goes on from there, and reports the bytes between as a gap.
+digest, if it has one in a known form. After a failed check it searches for the next gzip
+member or version line that holds a valid record, goes on from there, and reports the bytes
+between as a gap. Within a readable gzip member it searches the uncompressed bytes.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -30,6 +32,7 @@ RECORDS_PER_FILE = 2_000
 _GZIP, _VERSION = b"\x1f\x8b\x08", b"WARC/1."
 _START = re.compile(re.escape(_GZIP) + b"|" + re.escape(_VERSION))
 _STEP = 1 << 16
+_ALGORITHMS = ("md5", "sha1", "sha256", "sha384", "sha512")
 _FIELDS = "path string, offset long, length long, gap string, record_id string, record_type string, refers_to string, url string, payload_digest string, payload_bytes long, payload binary"
 
 
@@ -91,6 +94,17 @@ def _inflate(data: memoryview, at: int) -> tuple[bytes, int]:
     return b"".join(out), pos - len(unzip.unused_data)
 
 
+def _differs(payload: bytes, label: str) -> bool:
+    """Whether ``payload`` contradicts a digest like ``sha1:...`` in hexadecimal or base32; other forms can't be checked."""
+    algorithm, _, value = label.partition(":")
+    algorithm = algorithm.strip().lower().replace("-", "")
+    if algorithm not in _ALGORITHMS:
+        return False
+    digest, value = hashlib.new(algorithm, payload).digest(), value.strip().rstrip("=").lower()
+    forms = digest.hex(), base64.b32encode(digest).decode().rstrip("=").lower()
+    return value not in forms and len(value) in map(len, forms)
+
+
 def _parse(raw: bytes, at: int) -> tuple[dict, int]:
     """The record at ``at`` of uncompressed data and where it ends."""
     stop = raw.find(b"\r\n\r\n", at)
@@ -105,25 +119,45 @@ def _parse(raw: bytes, at: int) -> tuple[dict, int]:
         raise ValueError("record is cut off")
     http, _, payload = raw[stop + 4 : end].partition(b"\r\n\r\n")
     size = re.search(rb"(?i)^content-length: *(\d+)", http, re.M)
-    kind, digest = head.get("warc-type"), head.get("warc-payload-digest", "").removeprefix("sha1:")
-    if kind == "response" and digest != hashlib.sha1(payload).hexdigest():
+    kind, digest = head.get("warc-type"), head.get("warc-payload-digest", "")
+    if kind == "response" and _differs(payload, digest):
         raise ValueError("payload differs from its digest")
     name = lambda key: head.get(key, "").removeprefix("<urn:page:").removesuffix(">") or None
     found = {"record_id": name("warc-record-id"), "record_type": kind, "refers_to": name("warc-refers-to"), "url": head.get("warc-target-uri")}
-    return found | {"payload_digest": digest, "payload_bytes": int(size[1]) if size else len(payload), "payload": payload}, end + 4
+    return found | {"payload_digest": digest.removeprefix("sha1:") or None, "payload_bytes": int(size[1]) if size else len(payload), "payload": payload}, end + 4
+
+
+def _unpacked(raw: bytes) -> Iterator[dict]:
+    """Every valid record of uncompressed data in order, and a row with ``gap`` for each run of lost bytes."""
+    at, why = 0, None
+    while at < len(raw):
+        try:
+            record, end = _parse(raw, at)
+        except ValueError as e:
+            why, following = why or str(e), raw.find(_VERSION, at + 1)
+            at = following if following >= 0 else len(raw)
+            continue
+        if why:
+            yield {"gap": why}
+        yield record
+        at, why = end, None
+    if why:
+        yield {"gap": why}
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """Every valid record of an archive in order, and a row with ``gap`` (the reason) for each run of lost bytes."""
+    """Every valid record of an archive in order, and a row with ``gap`` (the reason) for each run of lost bytes.
+
+    ``offset`` and ``length`` are those of the whole gzip member for all records and gaps within it.
+    """
     view, at, lost, why = memoryview(data), 0, None, ""
     while at < len(data):
         try:
             if data.startswith(_GZIP, at):
                 raw, end = _inflate(view, at)
-                found, inner = [], 0
-                while inner < len(raw):
-                    record, inner = _parse(raw, inner)
-                    found.append(record)
+                found = list(_unpacked(raw))
+                if found and all("gap" in row for row in found):
+                    raise ValueError(found[0]["gap"])
             else:
                 record, end = _parse(data, at)
                 found = [record]
