@@ -6,11 +6,15 @@ ignored place doesn't hide the match. Documents and benchmark items are joined
 on these hashes. Around each hit, the two texts are laid side by side and
 compared word by word; a passage counts as leaked if some ``WINDOW`` words in a
 row (the whole item, if shorter) agree in at least ``AGREE`` of their places.
+
+An item of ``SHORT`` words or fewer has no room for the masks. It is found by the longest run of
+words that the allowed number of changes must leave whole, down to a single word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +24,7 @@ from heatsheet.sources.tables import bounded_broadcast, read_table
 
 #: Word positions that each mask looks at.
 MASKS = ((0, 1, 3, 5), (0, 2, 3, 6))
+SHORT = 10
 WINDOW = 13
 AGREE = 0.8
 BROADCAST_SEEDS = 2_000_000
@@ -43,15 +48,21 @@ def _agreeing(item: Column, words: Column, shift: Column) -> Column:
     return _let(words, lambda own: _let(same(own), lambda hit: F.array_max(windows(hit))))
 
 
-def _seeds(texts: DataFrame, keep: list[str]) -> DataFrame:
+def _run(size: int) -> int:
+    """Length of a run of equal words that every match of a short item of ``size`` words has."""
+    changes = size - math.ceil(AGREE * size)
+    return math.ceil((size - changes) / (changes + 1))
+
+
+def _seeds(texts: DataFrame, keep: list[str], masks: Sequence[tuple[int, ...]] = MASKS) -> DataFrame:
     """``keep``, ``at`` (word position) and ``seed`` for every position and mask; ends are padded with blanks."""
-    span = max(map(max, MASKS))
+    span = max(map(max, masks))
     hashed = texts.select(*keep, F.concat(F.transform("words", lambda w: F.xxhash64(w)), F.array_repeat(F.lit(0).cast("long"), span)).alias("h"))
-    places = sorted({p for mask in MASKS for p in mask})
+    places = sorted({p for mask in masks for p in mask})
     columns = [F.slice("h", p + 1, F.greatest(F.size("h") - span, F.lit(0))) for p in places]
     each = hashed.select(*keep, F.posexplode(F.arrays_zip(*columns)).alias("at", "near"))
-    pick = lambda mask: F.xxhash64(*[F.col("near")[str(places.index(p))] for p in mask], F.lit(MASKS.index(mask)))
-    return each.select(*keep, "at", F.explode(F.array(*map(pick, MASKS))).alias("seed"))
+    pick = lambda mask: F.xxhash64(*[F.col("near")[str(places.index(p))] for p in mask], F.lit(MASKS.index(mask) if mask in MASKS else -len(mask)))
+    return each.select(*keep, "at", F.explode(F.array(*map(pick, masks))).alias("seed"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -73,10 +84,22 @@ def _leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``key, doc_id, item_id, agreeing`` for each place where a document contains an item."""
     docs = docs.select("doc_id", "text", _key().alias("key"))
     items = benchmark.select("item_id", _words("text").alias("words")).where("size(words) > 0").distinct()
-    wanted = _seeds(items.withColumn("passage", F.col("words")), ["item_id", "passage"])
-    marks = bounded_broadcast(wanted.select("item_id", F.xxhash64("passage").alias("passage"), F.col("at").alias("item_at"), "seed"), BROADCAST_SEEDS)
-    found = _seeds(docs.select("key", _words("text").alias("words")), ["key"]).join(marks, "seed")
-    hits = stored(found.select("key", "item_id", "passage", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "leak-hits")
+    passages, size = items.withColumn("passage", F.col("words")), F.size("words")
+    wanted = _seeds(passages.where(size > SHORT), ["item_id", "passage"])
+    runs = {}
+    for row in items.where(size <= SHORT).select(size.alias("size")).distinct().collect():
+        runs.setdefault(tuple(range(_run(row.size))), []).append(row.size)
+    for run, sizes in sorted(runs.items()):
+        short = _seeds(passages.where(size.isin(sizes)), ["item_id", "passage"], [run])
+        wanted = wanted.unionByName(short.where(F.col("at") + len(run) <= F.size("passage")))
+    # Where a run is the whole item, one place in a document is enough.
+    whole = F.size("passage").isin([n for n in range(1, SHORT + 1) if _run(n) == n])
+    marks = bounded_broadcast(wanted.select("item_id", F.xxhash64("passage").alias("passage"), whole.alias("whole"), F.col("at").alias("item_at"), "seed"), BROADCAST_SEEDS)
+    found = _seeds(docs.select("key", _words("text").alias("words")), ["key"], [*MASKS, *sorted(runs)]).join(marks, "seed")
+    shift = F.col("at") - F.col("item_at")
+    places = found.select("key", "item_id", "passage", shift.alias("shift"), F.when(~F.col("whole"), shift).alias("place"))
+    hits = places.groupBy("key", "item_id", "passage", "place").agg(F.min("shift").alias("shift")).drop("place")
+    hits = stored(hits, "leak-hits")
     pairs = hits.join(items.select(F.xxhash64("words").alias("passage"), F.col("words").alias("item")).distinct(), "passage")
     lined = pairs.join(docs, "key").withColumn("agreeing", _agreeing(F.col("item"), _words("text"), F.col("shift")))
     return lined.where(F.col("agreeing") >= AGREE * F.least(F.size("item"), F.lit(WINDOW))).select("key", "doc_id", "item_id", "agreeing")
