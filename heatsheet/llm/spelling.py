@@ -56,11 +56,15 @@ class SuffixRanks:
         self.symbols, codes = np.unique(text.codes, return_inverse=True)
         n = len(codes)
         stop = np.repeat(text.start + text.length, text.length + 1)
-        rank, step = codes, 1
-        while step <= text.length.max():  # a suffix ends at its delimiter; equal ones keep the order of their words
-            key = rank * (n + 1) + rank[np.minimum(np.arange(n) + step, stop)]
-            rank, step = np.unique(key, return_inverse=True)[1], 2 * step
-        self.order = np.argsort(rank, kind="stable")
+        after = lambda values, step: values[np.minimum(np.arange(n) + step, stop)]  # a suffix ends at its delimiter
+        bits = len(self.symbols).bit_length()
+        key, step = codes, 60 // bits  # so many symbols fit a number
+        for k in range(1, step):
+            key = (key << bits) + after(codes, k)
+        rank = np.unique(key, return_inverse=True)[1]
+        while step <= text.length.max():
+            rank, step = np.unique(rank * (n + 1) + after(rank, step), return_inverse=True)[1], 2 * step
+        self.order = np.argsort(rank, kind="stable")  # equal suffixes keep the order of their words
         self.before = codes[self.order - 1]
         self.places = np.sort(self.before * n + np.arange(n))
         self.word = np.repeat(np.arange(len(words)), text.length + 1)
