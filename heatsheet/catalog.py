@@ -13,7 +13,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatsheet.plans import advanced, checks, jobs, officiating, repairs, reports, season_cards
+from heatsheet.plans import advanced, checks, dashboard, entries, jobs, officiating, repairs, reports, season_cards
 from heatsheet.plans import season as views
 from heatsheet.plans.season import Season
 from heatsheet.sources import csv
@@ -348,3 +348,18 @@ def public_results(spark: SparkSession, tables_dir: str, secret: str | None = No
     rows = season_cards.public_results(_season(spark, tables_dir), secret or secrets.token_hex(32))
     version = TableSet(spark, work_dir(spark, "heatsheet", "public")).commit({"results": parquet_writer(rows)})
     return spark.read.parquet(f"{version}/results")
+
+
+# start lists and the dashboard ----------------------------------------------------
+
+
+def heat_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return entries.heat_sheet(_season(spark, tables_dir))
+
+
+def season_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the views, bind their names to the new export and compute the dashboard from the stored tables."""
+    root = work_dir(spark, "heatsheet", "season", "mart")
+    jobs.mart_export(spark, _season(spark, tables_dir), root)
+    dashboard.open_views(spark, root)
+    return dashboard.dashboard_figures(spark)

@@ -146,8 +146,11 @@ def mart_export(spark: SparkSession, season: Season, mart_root: str) -> DataFram
     store = TableSet(spark, mart_root)
     version = store.new_version()
     fact_path = f"{version}/race_results"
-    race_results(season).write.mode("overwrite").partitionBy("week").parquet(fact_path)
-    stored_fact = spark.read.parquet(fact_path).select(*race_results(season).columns)
+    fact = race_results(season)
+    fact.write.mode("overwrite").partitionBy("week").parquet(fact_path)
+    if not any(n.startswith("week=") for n in list_children(spark, fact_path)):
+        spark.createDataFrame([], fact.schema).write.mode("overwrite").parquet(fact_path)  # without results there is no partition to hold the columns
+    stored_fact = spark.read.parquet(fact_path).select(*fact.columns)
     views = {
         "competitor_dim": competitor_dim(season),
         "season_points": season_points(season, stored_fact),

@@ -151,13 +151,18 @@ def test_slot_utilisation_counts_cleared_lanes_as_unused(spark):
 
 
 def test_category_coverage_lists_every_week_result(spark):
+    """swmr01 misses the medley, swmr03 and swmr02 swam all three strokes: the lower ID is picked, with the backstroke too."""
+    entered = {"swmr01": (1, 3), "swmr03": (1, 3, 5), "swmr02": (1, 3, 4, 5)}
+    ids = sorted(entered)
     season = build(
         spark,
-        swimmers=[swimmer("swmr01")],
-        races=[race(f"r{e}", 2, e, start=f"1{e}:00:00") for e in (1, 3, 4, 5)],
-        lanes=[lane(f"l{e}", f"r{e}", 1, "swmr01", "1st", 30.0 + e, e) for e in (1, 3, 4, 5)],
+        swimmers=[swimmer(s, first=s) for s in ids],
+        races=[race(f"r{e}", 2, e, start=f"1{e}:00:00") for e in (1, 3, 4, 5)] + [race("other", 3, 2)],
+        lanes=[lane(f"l{s}{e}", f"r{e}", ids.index(s) + 1, s, "2nd", 30.0 + e, 10 * e + ids.index(s)) for s in ids for e in entered[s]]
+        + [lane("later", "other", 1, "swmr02", "1st", 20.0, 99)],
     )
-    assert len(rows(reports.category_coverage(season))) == 4
+    got = rows(reports.category_coverage(season), "competitor", "race_start_time", "result", "time_seconds", "points")
+    assert got == [("swmr02 Doe", f"1{e}:00:00", "2nd", 30.0 + e, 7) for e in (1, 3, 4, 5)]
 
 
 def test_running_counts_rows_and_range_frames(spark):
