@@ -339,8 +339,11 @@ def weekly_trends(results: DataFrame) -> DataFrame:
     )
 
 
-def squad_scorecard(results: DataFrame, by: list[str]) -> DataFrame:
-    """Coach and division KPIs over ``by`` groups of the flat fact.
+SQUAD_TOTALS = ["swimmer_count", "races_entered", "races_completed", "total_points", "wins", "dnf_dsq"]
+
+
+def squad_totals(results: DataFrame, by: list[str]) -> DataFrame:
+    """Swimmers, entries, points, wins and failures over ``by`` groups of the flat fact.
 
     Distinct swimmers are counted by aggregating per swimmer first and
     counting those rows, which avoids the row expansion of a mixed distinct
@@ -353,7 +356,7 @@ def squad_scorecard(results: DataFrame, by: list[str]) -> DataFrame:
         _count_if(F.col("positionResult") == "1st").alias("w"),
         _count_if(F.col("positionResult").isin(*FAILED)).alias("f"),
     )
-    agg = per_swimmer.groupBy(*by).agg(
+    return per_swimmer.groupBy(*by).agg(
         F.count("*").alias("swimmer_count"),
         F.sum("n").cast("long").alias("races_entered"),
         F.sum("done").cast("long").alias("races_completed"),
@@ -361,7 +364,11 @@ def squad_scorecard(results: DataFrame, by: list[str]) -> DataFrame:
         F.sum("w").cast("long").alias("wins"),
         F.sum("f").cast("long").alias("dnf_dsq"),
     )
-    return agg.select(
+
+
+def squad_figures(totals: DataFrame, by: list[str]) -> DataFrame:
+    """:func:`squad_totals` with the points per swimmer and the failure rate."""
+    return totals.select(
         *by,
         "swimmer_count",
         "races_entered",
@@ -374,6 +381,11 @@ def squad_scorecard(results: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
+def squad_scorecard(results: DataFrame, by: list[str]) -> DataFrame:
+    """Coach and division KPIs over ``by`` groups of the flat fact."""
+    return squad_figures(squad_totals(results, by), by)
+
+
 def coach_scorecard(season: Season) -> DataFrame:
     return squad_scorecard(season.race_results, ["coach_name", "divisionID", "division_label"])
 
