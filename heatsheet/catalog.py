@@ -13,12 +13,12 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatsheet.plans import advanced, checks, dashboard, entries, jobs, officiating, repairs, reports, season_cards
+from heatsheet.plans import advanced, checks, dashboard, entries, jobs, lanes_and_pools, officiating, repairs, reports, season_cards, week_summaries
 from heatsheet.plans import season as views
 from heatsheet.plans.season import Season
 from heatsheet.sources import csv
 from heatsheet.sources.store import TableSet, parquet_writer
-from heatsheet.sources.tables import ensure_checkpoint_dir, work_dir
+from heatsheet.sources.tables import ensure_checkpoint_dir, new_run_dir, work_dir
 from heatsheet.spec import SPECS
 
 
@@ -363,3 +363,21 @@ def season_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.mart_export(spark, _season(spark, tables_dir), root)
     dashboard.open_views(spark, root)
     return dashboard.dashboard_figures(spark)
+
+
+# pools, lanes and summaries by week ------------------------------------------------
+
+
+def pool_peak_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lanes_and_pools.pool_peak_load(_season(spark, tables_dir))
+
+
+def lane_advantage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lanes_and_pools.lane_advantage(_season(spark, tables_dir))
+
+
+def mergeable_week_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the summaries of all weeks and answer every span of weeks from these."""
+    root = new_run_dir(spark, "week-summaries")
+    week_summaries.add_week_summaries(_season(spark, tables_dir), root)
+    return week_summaries.spans_of_weeks(spark, root)
