@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatsheet.functions import hundredths, mean_seconds, round_ratio
+from heatsheet.sources.tables import bounded_broadcast, stored
 
 
 def _cols(names: Sequence[str] | str) -> list[str]:
@@ -41,10 +42,18 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 def dense_rank_within(
     df: DataFrame, group: Sequence[str] | str, scores: Sequence[str], rank_col: str, top_n: int | None = None
 ) -> DataFrame:
-    """Dense rank inside each group by ``scores`` descending; keep ranks up to ``top_n`` with ties."""
+    """Dense rank inside each group by ``scores`` descending; keep ranks up to ``top_n`` with ties.
+
+    Only the distinct scores of a group are sorted in one task; its rows are then joined to their ranks. The
+    rows are stored first, as both steps read them.
+    """
+    df = stored(df, "ranked")
+    key = [*_cols(group), *scores]
     w = Window.partitionBy(*_cols(group)).orderBy(*[F.col(s).desc() for s in scores])
-    out = df.withColumn(rank_col, F.dense_rank().over(w))
-    return out.where(F.col(rank_col) <= top_n) if top_n is not None else out
+    ranks = df.select(*key).distinct().select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(key)], F.dense_rank().over(w).alias(rank_col))
+    if top_n is not None:
+        ranks = ranks.where(F.col(rank_col) <= top_n)
+    return df.join(ranks, [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(key)]).select(*df.columns, rank_col)
 
 
 def best_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -119,9 +128,11 @@ def group_leaders(df: DataFrame, group: Sequence[str], score: str) -> DataFrame:
     """Rows whose ``score`` equals their group's largest non-NULL score, ties kept.
 
     A group whose scores are all NULL keeps all its rows. The maximum is a
-    grouped aggregate joined back, so no group is ever sorted.
+    grouped aggregate joined back, so no group is ever sorted. The rows are stored
+    first: then the maxima can be counted, and broadcast if they are few, so that rows of few groups needn't move.
     """
-    best = df.groupBy(*group).agg(F.max(score).alias("_best"))
+    df = stored(df, "leaders")
+    best = bounded_broadcast(df.groupBy(*group).agg(F.max(score).alias("_best")))
     joined = df.join(best, list(group))
     return joined.where(F.col("_best").isNull() | (F.col(score) == F.col("_best"))).drop("_best")
 
