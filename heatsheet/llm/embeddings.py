@@ -3,7 +3,8 @@
 Vectors are assigned to coarse lists, and what is left after subtracting a list's centre
 is coded subspace by subspace. Both are fitted on a bounded sample; every vector is
 indexed. A vector is compared with the lists that can hold its neighbours: those
-whose border is near enough, seen from it. There, distances to all coded vectors are sums of
+whose border is near enough, seen from it. How near is measured: some vectors are compared with all others, and
+their links tell how far across a border a neighbour lies. There, distances to all coded vectors are sums of
 looked-up values. A vector's own coding error bounds how wrong they can be, so no
 near vector is ruled out, and the cosine of what remains is computed exactly.
 
@@ -31,8 +32,11 @@ MOST_LISTS = 1_024
 SUBSPACES = 8
 CODES = 64
 TILE = 1_024
-#: Standard deviations of a neighbour's random offset, across a border, that probes allow for.
+#: Standard deviations of a neighbour's random offset, across a border, that probes allow for at least.
 REACH = 4.0
+#: Vectors compared with all others to measure what their links need, and how much more is allowed for.
+MEASURED = 2_000
+MARGIN = 1.25
 
 
 @dataclass
@@ -77,12 +81,38 @@ def _unit(embedding: pa.Array | pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _index_rows(index: Index, cosine: float):
+def _needed_reach(index: Index, cosine: float, chosen: np.ndarray):
+    """For each batch, how far its links with ``chosen`` cross the border between their lists, as a part of the largest possible distance.
+
+    The larger of two numbers counts: how the pair is found depends on which list has the smaller number.
+    """
+    most = math.sqrt(2 - 2 * cosine) + 1e-6
+    gaps = np.sqrt(_squares(index.centres, index.centres))
+    to = _squares(chosen, index.centres)
+
+    def run(batches):
+        for whole in batches:
+            reach = 0.0
+            for at in range(0, len(whole), 2_000):
+                x = _unit(whole.slice(at, 2_000)["embedding"].to_pylist())
+                d = _squares(x, index.centres)
+                a, b = np.nonzero(x @ chosen.T >= cosine)
+                i, j = d.argmin(1)[a], to.argmin(1)[b]
+                a, b, i, j = (v[i != j] for v in (a, b, i, j))
+                across = np.maximum(d[a, j] - d[a, i], to[b, i] - to[b, j]) / (2 * most * gaps[i, j])
+                reach = max(reach, across.max(initial=0))
+            yield pa.RecordBatch.from_arrays([pa.array([reach])], names=["reach"])
+
+    return run
+
+
+def _index_rows(index: Index, cosine: float, reach: float):
     """For each vector a row for its own list, with its code, and one for each further list to probe.
 
-    A pair in two lists is found from the list with the smaller number.
+    A pair in two lists is found from the list with the smaller number. ``reach`` is the part of the largest distance of
+    linked vectors that may lie across a border; with 1 no link can be missed.
     """
-    near = math.sqrt(2 - 2 * cosine) * min(1.0, REACH / math.sqrt(index.centres.shape[1])) + 1e-6
+    near = math.sqrt(2 - 2 * cosine) * reach + 1e-6
     gaps = np.sqrt(_squares(index.centres, index.centres))
 
     def run(batches):
@@ -119,9 +149,10 @@ def _compare_tile(index: Index, cosine: float):
         if members.empty or probes.empty:
             return empty
         x, y = _unit(probes.embedding), _unit(members.embedding)
-        codes = np.frombuffer(b"".join(members.code), np.uint8).reshape(len(y), -1)
         squares = np.zeros((len(x), len(y)), np.float32)
-        for i, (part, book) in enumerate(zip(index.parts(x - index.centres[key[0]]), index.codebooks, strict=True)):
+        coded = key[0] >= 0
+        codes = np.frombuffer(b"".join(members.code), np.uint8).reshape(len(y), -1) if coded else None
+        for i, (part, book) in enumerate(zip(index.parts(x - index.centres[key[0]]), index.codebooks, strict=True) if coded else ()):
             squares += _squares(part, book).astype(np.float32)[:, codes[:, i]]
         possible = np.sqrt(squares) <= most + members.error.to_numpy() + 1e-3
         px, my = probes.vec_id.to_numpy(), members.vec_id.to_numpy()
@@ -141,14 +172,17 @@ def _compare_tile(index: Index, cosine: float):
     return run
 
 
-def near_duplicates(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
+def near_duplicates(vectors: DataFrame, cosine: float = 0.95, exact: bool = False) -> DataFrame:
     """Link vectors with a cosine of ``cosine`` or more: ``vec_id, n_links, component_id, kept``.
 
     One row per row of ``vectors`` (``vec_id`` long, ``embedding``). ``n_links`` counts the other
     vectors linked directly, ``component_id`` is the smallest ``vec_id`` reachable, ``kept`` marks it.
-    Vectors that are null, empty or zero, that hold null or non-finite components, or whose length
-    differs from the most frequent one link with nothing, and so do rows without an id. Repeated
-    rows are vectors of their own with one id. Other columns are ignored.
+    Vectors that are null, empty or zero, or that hold null or non-finite components link with nothing, and so do rows
+    without an id. Vectors link only with others of their length; those of the most frequent length have the index, and
+    each of the others is compared with all of its length, in tiles. Repeated rows are vectors of their own with one id. Other columns are ignored.
+
+    A link across two lists can be missed if it reaches further over their border than those of ``MEASURED`` vectors, by more
+    than ``MARGIN``. With ``exact`` none can, but then most vectors meet most others if they have many dimensions.
     """
     vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     sound = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("embedding", lambda v: v != 0)
@@ -157,14 +191,20 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     sizes = copies.groupBy(F.size("embedding").alias("d")).agg(F.sum("copies").alias("n"), F.count("*").alias("rows")).orderBy(F.desc("n"), "d").first()
     if sizes is None:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    copies = copies.where(F.size("embedding") == sizes.d)
-    sample = copies.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toArrow()
-    index = fit_index(_unit(sample["embedding"].to_pylist()), sizes.rows)
+    usual = copies.where(F.size("embedding") == sizes.d)
+    sample = usual.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toArrow()
+    sample = _unit(sample["embedding"].to_pylist())
+    index = fit_index(sample, sizes.rows)
+    reach = 1.0
+    if not exact:
+        needed = usual.select("embedding").mapInArrow(_needed_reach(index, cosine, sample[:MEASURED]), "reach double").agg(F.max("reach")).first()[0]
+        reach = min(1.0, max(REACH / math.sqrt(sizes.d), MARGIN * needed))
 
     fields = "list int, vec_id long, copies long, embedding array<double>, code binary, error double"
-    rows = stored(copies.mapInArrow(_index_rows(index, cosine), fields), "vector-index")
+    others = copies.where(F.size("embedding") != sizes.d).select((-F.size("embedding")).alias("list"), "vec_id", "copies", "embedding", F.lit(b"").alias("code"), F.lit(0.0).alias("error"))
+    rows = stored(usual.mapInArrow(_index_rows(index, cosine, reach), fields).unionByName(others), "vector-index")
     tiles = rows.groupBy("list").agg(F.ceil(F.count("code") / TILE).cast("int").alias("across"), F.ceil(F.count("*") / TILE).cast("int").alias("down"))
-    rows = rows.join(F.broadcast(tiles), "list")  # at most MOST_LISTS rows
+    rows = rows.join(F.broadcast(tiles), "list")  # a row for each list (at most MOST_LISTS) and each other length
     spread = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     members = rows.where("code is not null").select("*", spread("across", 1).alias("i"), every("down").alias("j"), F.lit(True).alias("member"))
