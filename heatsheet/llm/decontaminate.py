@@ -19,7 +19,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatsheet.llm.storage import stored
+from heatsheet.llm.storage import free_name, stored
 from heatsheet.sources.tables import bounded_broadcast, read_table
 
 #: Word positions that each mask looks at.
@@ -112,5 +112,6 @@ def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a benchmark passage, with or without an id."""
-    leaks = _leaks(docs, benchmark).select(F.col("key").alias("_key")).distinct()
-    return docs.withColumn("_key", _key()).join(leaks, "_key", "left_anti").select(docs.columns)
+    key = free_name(docs, "_key")
+    leaks = _leaks(docs, benchmark).select(F.col("key").alias(key)).distinct()
+    return docs.withColumn(key, _key()).join(leaks, key, "left_anti").select(docs.columns)

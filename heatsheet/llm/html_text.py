@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -31,10 +32,10 @@ TREES, DEPTH = 12, 5
 #: What deciding the children of an element one by one must gain, in log-odds.
 SPLIT_COST = 1.0
 _HIDDEN = "script|style|title|template|noscript|svg|iframe|object|select|textarea"
-_TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>|<(/?)([a-z][^\s/>]*)([^>]*+)>|<[!?/][^>]*+>",
-    re.S | re.I,
-)
+_HIDES = re.compile(rf"<({_HIDDEN})\b", re.I)
+_ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in _HIDDEN.split("|")}
+_MARK = re.compile(r"<(?:(/?)([a-z][^\s/>]*)|[!?/])", re.I)
+_QUOTED = re.compile(r"((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>")
 _INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base col embed hr input link meta param source track".split())
 #: Elements that end an open element of the same kind when they start.
@@ -63,8 +64,37 @@ class Page:
     linked: list[int] = field(default_factory=list)
 
 
+def _marks(source: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """``start, end, name, whether it ends an element, attributes`` of each tag; comments and hidden elements have no name.
+
+    Every search goes on from where the last one ended, or happens once for a page, so the time grows with the page's length.
+    """
+    at, last, quotes = 0, source.rfind(">"), True
+    while m := _MARK.search(source, at):
+        start, name = m.start(), m[2] or ""
+        if source.startswith("<!--", start):
+            end = source.find("-->", start + 4)
+            at = end + 3 if end >= 0 else len(source)
+            yield start, at, "", False, ""
+            continue
+        if m.end() > last:
+            return  # no tag is closed from here on
+        if hides := _HIDES.match(source, start):
+            end = _ENDS[hides[1].lower()].search(source, source.find(">", hides.end()) + 1)
+            at = end.end() if end else len(source)
+            yield start, at, "", False, ""
+            continue
+        # A ">" within quotes doesn't close a tag, until a page turns out to have a quote too many.
+        whole = _QUOTED.match(source, m.end()) if name and quotes else None
+        quotes = quotes and (whole is not None or not name)
+        at = whole.end() if whole else source.find(">", m.end()) + 1
+        yield start, at, name.lower(), bool(m[1]), source[m.end() : at - 1] if name else ""
+
+
 def parse(source: str) -> Page:
     page, here, pieces, linked, in_link, at = Page(), 0, [], 0, False, 0
+    path: list[int] = []  # open elements
+    opened: dict[str, list[int]] = defaultdict(list)  # the same by name
 
     def end_run() -> None:
         nonlocal linked, in_link
@@ -76,14 +106,14 @@ def parse(source: str) -> Page:
         pieces.clear()
         linked, in_link = 0, False
 
-    def close(kinds: set[str] | frozenset[str], within: frozenset[str]) -> None:
-        """Close the nearest open element of ``kinds``, unless one of ``within`` is nearer."""
+    def close(name: str, within: frozenset[str] = frozenset()) -> None:
+        """Close the nearest open element called ``name``, unless one of ``within`` is nearer."""
         nonlocal here
-        up = here
-        while up and page.tag[up] not in kinds and page.tag[up] not in within:
-            up = page.parent[up]
-        if up and page.tag[up] in kinds:
-            here = page.parent[up]
+        if opened[name] and all(opened[w][-1] <= opened[name][-1] for w in within if opened[w]):
+            to = opened[name][-1]
+            while path and path[-1] >= to:
+                opened[page.tag[path.pop()]].pop()
+            here = page.parent[to]
 
     def add(text: str) -> None:
         nonlocal linked
@@ -92,11 +122,9 @@ def parse(source: str) -> Page:
             pieces.append(text)
             linked += len(text) if in_link else 0
 
-    for m in _TOKEN.finditer(source):
-        add(source[at : m.start()])
-        at = m.end()
-        name = (m[3] or m[6] or "").lower()
-        ends, attributes = m[2] or m[5], m[4] or m[7] or ""
+    for start, end, name, ends, attributes in _marks(source):
+        add(source[at:start])
+        at = end
         if not name:
             continue
         if name == "br":
@@ -107,11 +135,11 @@ def parse(source: str) -> Page:
             end_run()
         elif ends:
             end_run()
-            close(frozenset([name]), frozenset())
+            close(name)
         else:
             end_run()
             for kind in _CLOSES.get(name, ("p",) if name in _ENDS_P else ()):
-                close(frozenset([kind]), _ENDS_P if kind == "p" else frozenset(["ul", "ol", "table", "dl", "select"]))
+                close(kind, _ENDS_P if kind == "p" else frozenset(["ul", "ol", "table", "dl", "select"]))
             names = {name, *(w.lower() for a in _ATTRIBUTE.findall(attributes) for w in _NAME.findall("".join(a)))} - {"body"} | ({"body"} if name != "body" and "body" in attributes else set())
             page.tag.append(name)
             page.parent.append(here)
@@ -119,6 +147,8 @@ def parse(source: str) -> Page:
             page.core.append(len(names & CORE))
             page.label.append(attributes[attributes.find('data-main="') + 11 :][:1] if "data-main=" in attributes else "")
             here = len(page.tag) - 1
+            path.append(here)
+            opened[name].append(here)
     add(source[at:])
     end_run()
     return page

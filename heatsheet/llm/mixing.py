@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatsheet.llm.storage import stored, with_row_key
+from heatsheet.llm.storage import free_name, stored, with_row_key
 from heatsheet.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -137,8 +137,9 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def take_mix(docs: DataFrame) -> DataFrame:
     """The mixed corpus itself: each row as many times as the mix takes it, numbered by ``copy``.
 
-    Repeated rows and rows without an id are documents of their own.
+    If ``docs`` has a column of that name, it stays and the number is in ``_copy``. Repeated rows and
+    rows without an id are documents of their own.
     """
-    keyed = with_row_key(docs, "mix-rows")
-    copies = _decided(keyed, WEIGHTS, "_row").where("copies > 0").select("_row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return keyed.join(copies, "_row").select(*docs.columns, "copy")
+    keyed, key = with_row_key(docs, "mix-rows")
+    copies = _decided(keyed, WEIGHTS, key).where("copies > 0").select(key, F.explode(F.sequence(F.lit(1), "copies")).alias(free_name(docs, "copy")))
+    return keyed.join(copies, key).drop(key)

@@ -122,11 +122,11 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) ->
 
     Of repeated rows one stays. A row without an id stays only in a group without ids.
     """
-    keyed = with_row_key(docs, "simhash-rows")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    keyed, key = with_row_key(docs, "simhash-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)
     groups = near_duplicates(keyed.select(order.alias("place"), "text"), shingle, max_bits, id_col="place")
-    extra = groups.where("place <=> component_id = false").select("place._row")
-    return keyed.join(extra, "_row", "left_anti").select(docs.columns)
+    extra = groups.where("place <=> component_id = false").select(f"place.{key}")
+    return keyed.join(extra, key, "left_anti").select(docs.columns)
 
 
 def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

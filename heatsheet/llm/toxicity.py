@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatsheet.llm.storage import stored
+from heatsheet.llm.storage import free_name, stored
 from heatsheet.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -187,4 +187,5 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that the classifier calls toxic."""
-    return with_score(docs, fit_on_labels(docs, labels), score_col="_toxicity").where(F.col("_toxicity") < CUT).drop("_toxicity")
+    score = free_name(docs, "_toxicity")
+    return with_score(docs, fit_on_labels(docs, labels), score_col=score).where(F.col(score) < CUT).drop(score)
