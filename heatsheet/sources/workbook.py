@@ -16,6 +16,8 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
+from functools import reduce
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -24,16 +26,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType
 
 from heatsheet.functions import coerce_double, coerce_int
+from heatsheet.sources.store import hadoop_fs
+from heatsheet.sources.tables import stored, table_path
 from heatsheet.spec import TableSpec
 
-ROW_SCHEMA = "file string, sheet string, row_no int, cells array<string>"
+ROW_SCHEMA = "file string, sheet string, row_no long, cells array<string>"
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 # Built-in number formats that display dates or times.
 BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 EPOCH = dt.datetime(1899, 12, 30)
-# Sheets written by the season workbooks start their data on this row.
-FIRST_DATA_ROW = 4
 
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
@@ -81,8 +83,19 @@ def _serial_to_iso(value: str) -> str:
     return moment.replace(microsecond=0).isoformat(sep=" ")
 
 
+def _plain_number(text: str) -> str:
+    """The shortest decimal text of a stored number, without an exponent; whole numbers have no point."""
+    if re.fullmatch(r"-?[0-9]+", text):
+        return text
+    value = Decimal(repr(float(text)))
+    return f"{value:f}".rstrip("0").rstrip(".") if value % 1 else f"{value:.0f}"
+
+
 def decode_workbook(path: str, content: bytes) -> Iterator[tuple[str, str, int, list[str | None]]]:
-    """Yield ``(file, sheet, row_no, cells)`` for every row of every sheet of one workbook."""
+    """Yield ``(file, sheet, row_no, cells)`` for every row with content of every sheet of one workbook.
+
+    Empty text is null. Rows are filled up with nulls to the width of the widest row so far, which is usually the header.
+    """
     zf = zipfile.ZipFile(io.BytesIO(content))
     try:
         shared = [_text(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iterfind("m:si", NS)]
@@ -95,6 +108,7 @@ def decode_workbook(path: str, content: bytes) -> Iterator[tuple[str, str, int,
     for sheet in book.iterfind("m:sheets/m:sheet", NS):
         target = targets[sheet.get(REL_NS)].lstrip("/")
         part = target if target.startswith("xl/") else f"xl/{target}"
+        width = 0
         for _, row in ET.iterparse(io.BytesIO(zf.read(part))):
             if row.tag != f"{{{NS['m']}}}row":
                 continue
@@ -115,10 +129,11 @@ def decode_workbook(path: str, content: bytes) -> Iterator[tuple[str, str, int,
                 elif kind == "n" and int(c.get("s", "0")) in dates:
                     value = _serial_to_iso(v.text)
                 else:
-                    value = v.text
-                cells[idx] = value
-            width = max(cells) + 1 if cells else 0
-            yield path, sheet.get("name"), int(row.get("r")), [cells.get(i) for i in range(width)]
+                    value = _plain_number(v.text) if kind == "n" else v.text
+                cells[idx] = value or None
+            width = max(width, max(cells, default=-1) + 1)
+            if any(cells.values()):
+                yield path, sheet.get("name"), int(row.get("r")), [cells.get(i) for i in range(width)]
             row.clear()
 
 
@@ -149,22 +164,34 @@ def ship_by_value(module_name: str) -> None:
 
 
 def workbook_scan(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """Decode every workbook under ``folder`` into ``file, sheet, row_no, cells`` rows."""
+    """Decode every workbook under ``folder`` into ``file, sheet, row_no, cells`` rows; ``file`` is its path below ``folder``."""
     ship_by_value(__name__)
+    system, place = hadoop_fs(spark, folder)
+    above = len(system.makeQualified(place).toString().rstrip("/")) + 2
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(folder)
-    return files.select("path", "content").mapInPandas(_decode_partition, ROW_SCHEMA)
+    return files.select(F.expr(f"substr(path, {above})").alias("path"), "content").mapInPandas(_decode_partition, ROW_SCHEMA)
 
 
 def _convert(cell: F.Column, kind) -> F.Column:
     if isinstance(kind, (IntegerType, LongType)):
-        return coerce_int(cell).cast(kind)
+        return coerce_int(cell).try_cast(kind)
     if isinstance(kind, DoubleType):
         return coerce_double(cell)
     if isinstance(kind, DateType):
         return F.try_to_date(F.substring(cell, 1, 10), "yyyy-MM-dd")
     if isinstance(kind, StringType):
         return cell
-    return cell.cast(kind)
+    return cell.try_cast(kind)
+
+
+def _body(rows: DataFrame, sheet: str, first_row: int) -> DataFrame:
+    body = rows.where((F.col("sheet") == sheet) & (F.col("row_no") >= first_row))
+    first = F.get(F.col("cells"), 0)
+    return body.where(first.isNotNull() & (F.trim(first) != "") & ~F.coalesce(coerce_double(first) == 0, F.lit(False)))
+
+
+def _typed(spec: TableSpec) -> list[F.Column]:
+    return [_convert(F.get(F.col("cells"), i), t).alias(c) for i, (c, t) in enumerate(spec.columns)]
 
 
 def sheet_extract(rows: DataFrame, sheet: str, spec: TableSpec, first_row: int = 2) -> DataFrame:
@@ -172,10 +199,37 @@ def sheet_extract(rows: DataFrame, sheet: str, spec: TableSpec, first_row: int =
 
     Rows before ``first_row`` (headers) are skipped, rows whose first cell is
     empty or a numeric zero are dropped, and the leading cells are bound to
-    the spec's columns by position and converted to their types.
+    the spec's columns by position and converted to their types. A cell that can't be
+    converted becomes null; :func:`junk_cells` lists these.
     """
-    body = rows.where((F.col("sheet") == sheet) & (F.col("row_no") >= first_row))
-    first = F.get(F.col("cells"), 0)
-    keep = first.isNotNull() & (F.trim(first) != "") & ~F.coalesce(coerce_double(first) == 0, F.lit(False))
-    body = body.where(keep)
-    return body.select(*[_convert(F.get(F.col("cells"), i), t).alias(c) for i, (c, t) in enumerate(spec.columns)])
+    return _body(rows, sheet, first_row).select(*_typed(spec))
+
+
+def junk_cells(rows: DataFrame, sheet: str, spec: TableSpec, first_row: int = 2) -> DataFrame:
+    """``file, sheet, row_no, column_name, cell`` for every cell with content that doesn't convert to its column's type."""
+    checks = []
+    for i, (name, kind) in enumerate(spec.columns):
+        cell = F.get(F.col("cells"), i)
+        if not isinstance(kind, StringType):
+            checks.append(F.when(cell.isNotNull() & _convert(cell, kind).isNull(), F.struct(F.lit(name).alias("column_name"), cell.alias("cell"))))
+    none = F.array().cast("array<struct<column_name:string,cell:string>>")
+    found = F.array_compact(F.array(*checks)) if checks else none
+    return _body(rows, sheet, first_row).select("file", "sheet", "row_no", F.explode(found).alias("junk")).select("file", "sheet", "row_no", "junk.*")
+
+
+def take_in_workbooks(spark: SparkSession, folder: str, sheets: dict[str, tuple[TableSpec, int]], stored_root: str) -> DataFrame:
+    """Load the workbooks of ``folder`` into ``<stored_root>/<table>.parquet``; refuse those with a cell that can't be converted.
+
+    ``sheets`` gives each sheet's table and first data row. A workbook is loaded as a whole or not at all. Returns ``file, status,
+    sheet, row_no, column_name, cell``: a row with status ``refused`` for each such cell, and one with status
+    ``loaded`` and nulls for each loaded workbook.
+    """
+    rows = stored(workbook_scan(spark, folder), "workbook-rows")
+    junk = [junk_cells(rows, sheet, spec, first) for sheet, (spec, first) in sheets.items()]
+    junk = stored(reduce(DataFrame.unionByName, junk), "workbook-junk")
+    good = rows.join(junk.select("file").distinct(), "file", "left_anti")
+    for sheet, (spec, first) in sheets.items():
+        sheet_extract(good, sheet, spec, first).write.mode("overwrite").parquet(table_path(stored_root, spec.name))
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("sheet", "string"), ("row_no", "long"), ("column_name", "string"), ("cell", "string"))]
+    loaded = good.select("file").distinct().select("file", F.lit("loaded").alias("status"), *nothing)
+    return junk.select("file", F.lit("refused").alias("status"), "sheet", "row_no", "column_name", "cell").unionByName(loaded)

@@ -5,7 +5,8 @@ import tempfile
 import zipfile
 
 from heatsheet.sources.csv import csv_scan
-from heatsheet.sources.workbook import decode_workbook, sheet_extract, workbook_scan
+from heatsheet.sources.tables import new_run_dir
+from heatsheet.sources.workbook import decode_workbook, sheet_extract, take_in_workbooks, workbook_scan
 from heatsheet.spec import SPECS
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -48,7 +49,20 @@ def test_decode_handles_strings_formulas_gaps_and_dates():
     rows = list(decode_workbook("f.xlsx", tiny_workbook()))
     assert rows[0] == ("f.xlsx", "S", 1, ["title"])
     assert rows[1] == ("f.xlsx", "S", 3, ["lane1", "30.5", None, "race1", "2025-03-01"])
-    assert rows[2][3] == ["0"]
+    assert rows[2][3] == ["0", None, None, None, None]
+
+
+def test_workbook_with_junk_is_refused_as_a_whole(spark):
+    """The second workbook holds text where a time belongs; the third is fine."""
+    d, root = tempfile.mkdtemp(prefix="heatsheet-xlsx-"), new_run_dir(spark, "workbook-tables")
+    for i, value in enumerate(["30.5", "n/a", "3.1E1"]):
+        with zipfile.ZipFile(io.BytesIO(tiny_workbook())) as old, zipfile.ZipFile(f"{d}/book{i}.xlsx", "w") as new:
+            for name in old.namelist():
+                kind = b' t="str"' if value == "n/a" else b""
+                new.writestr(name, old.read(name).replace(b'<c r="B3"><f>1+1</f><v>30.5', b'<c r="B3"%s><v>%s' % (kind, value.encode())))
+    got = {tuple(r) for r in take_in_workbooks(spark, d, {"S": (SPECS["race_lanes"], 2)}, root).collect()}
+    assert got == {("book1.xlsx", "refused", "S", 3, "timeTakenToCompleteRace", "n/a"), ("book0.xlsx", "loaded", *[None] * 4), ("book2.xlsx", "loaded", *[None] * 4)}
+    assert sorted(r.timeTakenToCompleteRace for r in spark.read.parquet(f"{root}/race_lanes.parquet").collect()) == [30.5, 31.0]
 
 
 def test_workbook_scan_and_extract(spark):
