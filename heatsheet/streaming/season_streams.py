@@ -6,9 +6,8 @@
 * Lane results: a swimmer keyed into two lanes of a race keeps the lane with
   the lowest sheet position; season points and the division leaderboard are
   computed from that state with the static cleaned lookups.
-* Late corrections: result corrections carry a submission time; those
-  arriving after the cut-off (a number of days after the meet) are
-  rejected, and repeats within the watermark are dropped.
+* Late corrections: corrected times carry the day they were submitted. Those
+  submitted after the cut-off (a number of days after the meet) are rejected.
 """
 
 from __future__ import annotations
@@ -18,10 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heatsheet.functions import normalize_date, normalize_id
-from heatsheet.operators.merge import merge_by_key
 from heatsheet.plans.reports import group_leaderboard
 from heatsheet.plans.season import Season, season_points
-from heatsheet.sources.store import TableSet, parquet_writer
+from heatsheet.sources.store import TableSet, list_children, parquet_writer
 from heatsheet.spec import SPECS
 from heatsheet.streaming.changelog import compact_state, current_state, start_keyed_state
 
@@ -148,61 +146,33 @@ def lane_meet_dates(static: Season) -> DataFrame:
     )
 
 
-def correction_state(corrections: DataFrame, meet_dates: DataFrame, cutoff_days: int) -> DataFrame:
-    """Per lane: the newest accepted correction and the number of rejected ones.
+def start_correction_stream(corrections: DataFrame, static: Season, root: str, checkpoint: str, cutoff_days: int = 3) -> StreamingQuery:
+    """Decide on corrections (``raceLaneInstanceID, time_seconds, submitted``) as they arrive and store them under ``root``.
 
-    A correction is accepted when submitted before midnight of the meet day
-    plus ``cutoff_days``, in whatever order and batch it arrives. Repeats of one
-    correction ID are dropped. That needs every ID in the state, which grows by one short
-    row per correction; a time limit would lose corrections that arrive late but were submitted in time.
+    A correction is applied if it was submitted at most ``cutoff_days`` after its meet, whenever it arrives. That
+    can be told from the correction alone, so the stream keeps no state, of past meets or others, and nothing sent in time
+    can be too late for it. A batch that is repeated after a stop replaces its own files.
     """
-    dated = corrections.dropDuplicates(["correctionID"])
-    joined = dated.join(meet_dates, "raceLaneInstanceID")
-    cutoff = F.date_add("racemeetDate", cutoff_days + 1).cast("timestamp")
-    accepted = F.col("submitted_at") < cutoff
-    return joined.groupBy("raceLaneInstanceID").agg(
-        F.max_by(
-            F.when(accepted, F.struct("timeTakenToCompleteRace", "resultTypeID", "submitted_at")), F.when(accepted, F.col("submitted_at"))
-        ).alias("latest"),
-        F.count_if(accepted).alias("accepted"),
-        F.count_if(~accepted).alias("rejected"),
+    in_time = F.col("submitted") <= F.date_add("racemeetDate", cutoff_days)
+    decided = corrections.join(lane_meet_dates(static), "raceLaneInstanceID").select(
+        "raceLaneInstanceID", "time_seconds", "submitted", F.when(in_time, "applied").otherwise("rejected").alias("status")
     )
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
-_CORRECTION_STATE_SCHEMA = (
-    "raceLaneInstanceID string, latest struct<timeTakenToCompleteRace: double, resultTypeID: string, "
-    "submitted_at: timestamp>, accepted bigint, rejected bigint"
-)
-
+    return decided.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
-def start_correction_stream(
-    corrections: DataFrame, static: Season, root: str, checkpoint: str, cutoff_days: int = 3
-) -> StreamingQuery:
-    state = correction_state(corrections, lane_meet_dates(static), cutoff_days)
-    return start_keyed_state(state, root, checkpoint)
-
-
-def corrected_lanes(static: Season, spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned lanes with every accepted correction applied (newest per lane wins)."""
-    state = current_state(spark, root, ["raceLaneInstanceID"], _CORRECTION_STATE_SCHEMA).where(F.col("latest").isNotNull())
-    lanes = static.cleaned["race_lanes"]
-    fixes = lanes.join(state.select("raceLaneInstanceID", "latest"), "raceLaneInstanceID").select(
-        "raceLaneInstanceID",
-        F.col("latest.timeTakenToCompleteRace").alias("timeTakenToCompleteRace"),
-        "raceInstanceID",
-        "laneTypeID",
-        "swimmerID",
-        F.col("latest.resultTypeID").alias("resultTypeID"),
-        "row_no",
-    )
-    return merge_by_key(lanes, fixes, ["raceLaneInstanceID"])
 
+def corrected_times(static: Season, spark: SparkSession, root: str) -> DataFrame:
+    """``raceLaneInstanceID, time_seconds, submitted, status`` of every cleaned lane, with its correction if there is one.
 
-def correction_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Corrections accepted and rejected so far, and lanes changed."""
-    state = current_state(spark, root, ["raceLaneInstanceID"], _CORRECTION_STATE_SCHEMA)
-    return state.agg(
-        F.coalesce(F.sum("accepted"), F.lit(0)).cast("long").alias("accepted"),
-        F.coalesce(F.sum("rejected"), F.lit(0)).cast("long").alias("rejected"),
-        F.count_if(F.col("latest").isNotNull()).cast("long").alias("lanes_corrected"),
-    )
+    Of several corrections of a lane, the one submitted last counts, applied ones first. Sending one again changes nothing.
+    """
+    lanes = static.cleaned["race_lanes"].select("raceLaneInstanceID", F.col("timeTakenToCompleteRace").alias("own"))
+    schema = "raceLaneInstanceID string, time_seconds double, submitted date, status string"
+    known = spark.read.schema(schema).parquet(root) if list_children(spark, root) else spark.createDataFrame([], schema)
+    order = F.struct(F.col("status") == "applied", "submitted", "time_seconds")
+    latest = known.groupBy("raceLaneInstanceID").agg(F.max_by(F.struct("time_seconds", "submitted", "status"), order).alias("fix"))
+    time = F.when(F.col("fix.status") == "applied", F.col("fix.time_seconds")).otherwise(F.col("own"))
+    return lanes.join(latest, "raceLaneInstanceID", "left").select("raceLaneInstanceID", time.alias("time_seconds"), "fix.submitted", "fix.status")

@@ -1,5 +1,6 @@
 """Streams reach the same state whatever the arrival order, and survive a restart."""
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from heatsheet.plans.season import Season, clean_nominations
 from heatsheet.spec import SPECS
 from heatsheet.streaming import season_streams as live
+from tests.season_builder import build, lane, race
 
 
 def test_earlier_row_arriving_later_wins_after_restart(spark):
@@ -50,21 +52,13 @@ def test_lane_stream_matches_batch_points(spark, sf_small):
 
 
 def test_corrections_in_time_count_in_any_order(spark, tmp_path):
-    """Made-up corrections: an older one in a later batch, a repeat, and one after the cut-off."""
-    import datetime as dt
-
-    from season_builder import build, lane, race, swimmer
-
-    from heatsheet.streaming import season_streams
-
-    season = build(spark, swimmers=[swimmer("swmr01"), swimmer("swmr02")], races=[race("r1", 1, 1)], lanes=[lane("l1", "r1", 1, "swmr01", "1st", 30.0, 1), lane("l2", "r1", 2, "swmr02", "2nd", 31.0, 2)])
-    schema = "correctionID string, raceLaneInstanceID string, timeTakenToCompleteRace double, resultTypeID string, submitted_at timestamp"
-    day = lambda d: dt.datetime(2025, 3, d, 12)
-    batches = [[("c1", "l1", 29.0, "result01", day(4)), ("c3", "l2", 1.0, "result01", day(9))], [("c2", "l2", 30.5, "result02", day(2)), ("c1", "l1", 29.0, "result01", day(4))]]
-    source = str(tmp_path / "in")
-    for batch in batches:
+    """Made-up corrections: one sent on the last day that arrives last, a repeat, and one sent a day too late."""
+    season = build(spark, races=[race("r1", 1, 1)], lanes=[lane(f"l{i}", "r1", i, None, None, 30.0 + i, i) for i in (1, 2, 3)])
+    schema, day = "raceLaneInstanceID string, time_seconds double, submitted date", lambda d: dt.date(2025, 3, d)  # the meet is on the 1st
+    source, root = str(tmp_path / "in"), str(tmp_path / "state")
+    for batch in [[("l1", 29.0, day(2)), ("l2", 1.0, day(5)), ("other", 1.0, day(1))], [("l2", 30.5, day(4)), ("l1", 29.0, day(2))]]:
         spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(source)
-        season_streams.start_correction_stream(spark.readStream.schema(schema).parquet(source), season, str(tmp_path / "state"), str(tmp_path / "checkpoint")).awaitTermination()
-    assert tuple(season_streams.correction_summary(spark, str(tmp_path / "state")).first()) == (2, 1, 2)
-    lanes = season_streams.corrected_lanes(season, spark, str(tmp_path / "state"))
-    assert {r.raceLaneInstanceID: r.timeTakenToCompleteRace for r in lanes.collect()} == {"l1": 29.0, "l2": 30.5}
+        live.start_correction_stream(spark.readStream.schema(schema).parquet(source), season, root, str(tmp_path / "checkpoint")).awaitTermination()
+    got = {tuple(r) for r in live.corrected_times(season, spark, root).collect()}
+    assert got == {("l1", 29.0, day(2), "applied"), ("l2", 30.5, day(4), "applied"), ("l3", 33.0, None, None)}
+    assert live.corrected_times(season, spark, str(tmp_path / "nothing yet")).where("status IS NOT NULL").count() == 0
