@@ -13,7 +13,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatsheet.plans import advanced, checks, dashboard, entries, jobs, lanes_and_pools, officiating, repairs, reports, season_cards, week_summaries
+from heatsheet.plans import advanced, checks, dashboard, entries, jobs, lanes_and_pools, officiating, planning, repairs, reports, season_cards, week_summaries
 from heatsheet.plans import season as views
 from heatsheet.plans.season import Season
 from heatsheet.sources import csv
@@ -381,3 +381,14 @@ def mergeable_week_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "week-summaries")
     week_summaries.add_week_summaries(_season(spark, tables_dir), root)
     return week_summaries.spans_of_weeks(spark, root)
+
+
+# planning ---------------------------------------------------------------------------
+
+
+def clash_free_timetable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.clash_free_timetable(_season(spark, tables_dir))
+
+
+def team_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.team_selection(_season(spark, tables_dir))
