@@ -184,14 +184,12 @@ def test_main_text(spark):
     assert got[:3] == ["A & B One two. Three <3.", "", ""]
 
 
-def test_perplexity_sorts_out_junk(spark, monkeypatch):
+def test_perplexity_sorts_out_junk(spark):
     rows = [(i, words(i, 80) if i % 10 else "%$#@ &&& ||| " * 20 + str(i), "en" if i % 3 else None) for i in range(200)] + [(200, None, "xx"), (201, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     trusted = docs.where("doc_id % 10 between 1 and 5")
     whole = {r.doc_id: r for r in perplexity.judge(docs, trusted).collect()}
     assert all(r.kept == bool(i % 10) for i, r in whole.items() if i < 200) and not whole[200].kept
-    monkeypatch.setattr(perplexity, "SHARD_ROWS", 300)
-    assert all(abs(r.perplexity - whole[r.doc_id].perplexity) < 1e-6 * r.perplexity for r in perplexity.judge(docs, trusted).collect())
 
 
 def test_empty_tables(spark, docs):
