@@ -28,7 +28,10 @@ from heatsheet.sources.tables import bounded_broadcast, new_run_dir, read_table
 
 #: Payloads from this size up are stored once; later copies refer to the stored one.
 REVISIT_BYTES = 1000
-RECORDS_PER_FILE = 2_000
+#: A file holds about this many bytes of payload at most, or one record.
+FILE_BYTES = 1 << 27
+#: Payloads are written in classes below these sizes, each with as many records a file as fit.
+PAYLOAD_SIZES = (1 << 16, 1 << 21, 1 << 31)
 _GZIP, _VERSION = b"\x1f\x8b\x08", b"WARC/1."
 _START = re.compile(re.escape(_GZIP) + b"|" + re.escape(_VERSION))
 _STEP = 1 << 16
@@ -61,6 +64,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     The payload is the html in UTF-8; null is empty. Of rows with equal payloads of at least
     ``REVISIT_BYTES``, the one with the largest ``page_id`` is a response and the others
     revisit it; of repeated rows with that id, each is a response. Rows without an id are responses.
+    An empty table gives no records. A file is read back as one value, so its size is bounded: see ``FILE_BYTES``.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", html.alias("payload")).withColumn("digest", F.sha1("payload"))
@@ -71,12 +75,15 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = [c.to_pylist() for c in batch.slice(at, 500).columns]
+            step = max(1, min(500, len(batch) * FILE_BYTES // (4 * max(1, batch.nbytes))))
+            for at in range(0, len(batch), step):
+                part = [c.to_pylist() for c in batch.slice(at, step).columns]
                 yield pa.RecordBatch.from_arrays([pa.array([_member(_record(*row)) for row in zip(*part, strict=True)], pa.binary())], names=["record"])
 
-    records = rows.mapInArrow(run, "record binary").select(F.col("record").cast("string"))
-    records.write.option("lineSep", "\x00").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    for above, size in zip((0, *PAYLOAD_SIZES), PAYLOAD_SIZES):
+        some = rows.where((F.octet_length("payload") >= above) & (F.octet_length("payload") < size))
+        records = some.mapInArrow(run, "record binary").select(F.col("record").cast("string"))
+        records.write.mode("append").option("lineSep", "\x00").option("maxRecordsPerFile", max(1, FILE_BYTES // size)).text(path)
 
 
 def _inflate(data: memoryview, at: int) -> tuple[bytes, int]:
