@@ -60,20 +60,27 @@ def _log_ratio(counts: DataFrame) -> DataFrame:
     return table.select("gram", F.log(F.col("p_bad") / F.col("p_good")).alias("ratio"))
 
 
-def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, rejected_words: Sequence[str] = REJECTED_WORDS) -> DataFrame:
+def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, rejected_words: Sequence[str] = REJECTED_WORDS, examples: DataFrame | None = None) -> DataFrame:
     """Verdict for each URL: ``page_id, host, path, rule, verdict, score``, one row per row of ``pages``.
 
-    Examples of rejected URLs are those with one of ``rejected_words`` in their host; the others are
-    accepted ones. ``score`` is the log-likelihood difference for each character. The margin lies
+    The models learn from ``examples`` (``url, rejected``), such as URLs that people have judged. Without any given, the URLs of ``pages``
+    serve as examples: rejected ones are those with one of ``rejected_words`` in their host.
+    ``score`` is the log-likelihood difference for each character. The margin lies
     midway between the highest scores of accepted and the lowest of rejected examples, a hundredth of
     each left aside. Without examples of both kinds, and for URLs without a host, the models allow.
-    Repeated rows and null ids are kept. Other columns are ignored.
+    Repeated rows and null ids are kept. A URL with examples of both kinds counts as rejected. Other columns are ignored.
+    An empty table gives no rows.
     """
     host, path = host_and_path("url")
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
-    lines = urls.groupBy("host", "path").agg(F.count("*").alias("n")).where("host <> ''")
-    bad = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(rejected_words)))
-    lines = stored(lines.select("host", "path", F.concat("host", "path").alias("line"), bad.alias("rejected")), "url-lines")
+    if examples is None:
+        bad = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(rejected_words)))
+        known = urls.select("host", "path", bad.alias("rejected"))
+    else:
+        # URLs without a label add their character sequences to the model, but no counts.
+        known = urls.select("host", "path", F.lit(None).cast("boolean").alias("rejected")).unionByName(examples.select(host.alias("host"), path.alias("path"), "rejected"))
+    lines = known.groupBy("host", "path").agg(F.max("rejected").alias("rejected")).where("host <> ''")
+    lines = stored(lines.withColumn("line", F.concat("host", "path")), "url-lines")
     counts = _grams(lines, "rejected").groupBy("gram").agg(F.count_if(~F.col("rejected")).alias("good"), F.count_if("rejected").alias("bad"))
     ratios = stored(_log_ratio(stored(counts, "url-counts")), "url-model")
     scores = stored(_grams(lines, "host", "path", "rejected").join(ratios, "gram").groupBy("host", "path", "rejected").agg(F.avg("ratio").alias("score")), "url-scores")
