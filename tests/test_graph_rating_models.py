@@ -1,5 +1,6 @@
 """Components against a brute-force union-find, rating behaviour, and model quality."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from heatsheet import catalog
@@ -110,3 +111,10 @@ def test_sketches_within_error(spark, sf_mid):
             exact_pos = math.ceil(q * n)
             positions = [i + 1 for i, x in enumerate(vals) if x == v]
             assert any(abs(p - exact_pos) <= tol for p in positions)
+
+
+@pytest.mark.parametrize("model", ["no_show_model"])
+def test_models_fit_on_stored_features(spark, sf_small, model):
+    """Fitting reads its rows many times, so the season must not be joined again for each time."""
+    plan = getattr(catalog, model)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "-features/" in plan and "race_lanes.parquet" not in plan and "nominations.parquet" not in plan
