@@ -113,7 +113,7 @@ def test_sketches_within_error(spark, sf_mid):
             assert any(abs(p - exact_pos) <= tol for p in positions)
 
 
-@pytest.mark.parametrize("model", ["no_show_model", "next_time_model"])
+@pytest.mark.parametrize("model", ["no_show_model", "next_time_model", "dnf_risk_model"])
 def test_models_fit_on_stored_features(spark, sf_small, model):
     """Fitting reads its rows many times, so the season must not be joined again for each time."""
     plan = getattr(catalog, model)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
