@@ -1,53 +1,48 @@
 """Keyed state kept by Structured Streaming and stored as an idempotent change log.
 
-A stream is reduced by a stateful ``groupBy(keys).agg(...)`` in update mode:
-Spark keeps the per-key state in its checkpointed state store and emits, per
-micro-batch, only the keys whose aggregate changed. ``foreachBatch`` writes
-those rows to ``<root>/changes/batch_id=<n>``, overwriting that one folder,
-so a batch replayed after a failure or restart replaces its own output
-instead of adding to it. The current table is the newest change per key;
-:func:`compact_state` snapshots it so that reads need not scan every batch.
+Each micro-batch is reduced to one row per key, and ``foreachBatch`` writes these
+rows to ``<root>/changes/batch_id=<n>``, overwriting that one folder, so a batch
+replayed after a failure or restart replaces its own output instead of adding to it.
+The current table is what the same reduction makes of all batches. A batch therefore costs
+as much as its own rows, however many keys came before it, and the stream needs no state store.
+:func:`compact_state` snapshots the table so that reads need not scan every batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heatsheet.sources.store import TableSet, list_children, path_exists, write_text
 
 
-def write_changes(root: str) -> Callable[[DataFrame, int], None]:
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
-
-    return sink
+#: Makes one row per key of rows that it may have made itself, in any order and grouping.
+Reduce = Callable[[DataFrame], DataFrame]
 
 
 def start_keyed_state(
-    updates: DataFrame,
+    rows: DataFrame,
+    reduce_keys: Reduce,
     root: str,
     checkpoint: str,
     after_batch: Callable[[int], None] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start a stream writing the changed keys of ``updates`` (a streaming aggregate) to ``root``.
+    """Start a stream storing what ``reduce_keys`` makes of each batch of ``rows`` under ``root``.
 
     ``after_batch`` runs after each batch is stored, for example to publish
     a report from the current state. With ``available_now`` the query
     processes what has arrived and stops; otherwise it keeps running.
     """
-    store = write_changes(root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store(batch, batch_id)
+        reduce_keys(batch).write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
         if after_batch is not None:
             after_batch(batch_id)
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -57,42 +52,32 @@ def _batch_ids(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
 
 
-def _latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cols = [c for c in changes.columns if c != "batch_id"]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_row"))
-    return latest.select(*[F.col("_row")[c].alias(c) for c in cols])
-
-
-def current_state(spark: SparkSession, root: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The newest stored change of every key (an empty frame of ``schema`` before any batch).
+def current_state(spark: SparkSession, root: str, reduce_keys: Reduce, schema: str) -> DataFrame:
+    """One row for every key stored so far (an empty frame of ``schema`` before any batch).
 
     After :func:`compact_state`, only the compacted snapshot and the batch
-    folders written after it are read (the batch filter prunes the rest).
+    folders written after it are read.
     """
-    snapshot = TableSet(spark, f"{root}/snapshot")
-    version = snapshot.current()
+    version = TableSet(spark, f"{root}/snapshot").current()
     covered = -1
-    parts = []
+    paths = []
     if version is not None:
         covered = int("".join(r[0] for r in spark.read.text(f"{version}/covered.txt").collect()))
-        parts.append(spark.read.parquet(f"{version}/state").withColumn("batch_id", F.lit(covered)))
-    if path_exists(spark, f"{root}/changes") and any(b > covered for b in _batch_ids(spark, root)):
-        changes = spark.read.parquet(f"{root}/changes").where(F.col("batch_id") > covered)
-        parts.append(changes.withColumn("batch_id", F.col("batch_id").cast("int")))
-    if not parts:
+        paths.append(f"{version}/state")
+    newer = [b for b in _batch_ids(spark, root) if b > covered] if path_exists(spark, f"{root}/changes") else []
+    paths += [f"{root}/changes/batch_id={b}" for b in newer]
+    if not paths:
         return spark.createDataFrame([], schema)
-    if len(parts) == 1 and version is not None:
-        return parts[0].drop("batch_id")
-    union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1].select(*parts[0].columns))
-    return _latest(union, keys)
+    stored = spark.read.schema(schema).parquet(*paths)
+    return reduce_keys(stored) if len(paths) > 1 else stored
 
 
-def compact_state(spark: SparkSession, root: str, keys: Sequence[str], schema: str) -> None:
+def compact_state(spark: SparkSession, root: str, reduce_keys: Reduce, schema: str) -> None:
     """Store the current state as a committed snapshot, so later reads skip the older batches."""
     ids = _batch_ids(spark, root)
     if not ids:
         return
-    state = current_state(spark, root, keys, schema)
+    state = current_state(spark, root, reduce_keys, schema)
     last = ids[-1]
 
     def write_state(path: str) -> None:

@@ -32,18 +32,19 @@ LANE_COLUMNS = SPECS["race_lanes"].column_names
 # nominations --------------------------------------------------------------------
 
 
-def nomination_state(raw_stream: DataFrame) -> DataFrame:
+def repaired_nominations(raw: DataFrame) -> DataFrame:
+    """Raw nominations with repaired IDs and dates, each as the first row of its key so far."""
+    repaired = raw.withColumn("swimmerID", normalize_id("swimmerID")).withColumn("dateNominated", normalize_date("dateNominated"))
+    return repaired.select(*NOMINATION_KEYS, F.struct(*NOMINATION_COLUMNS).alias("kept"), F.lit(1).cast("long").alias("raw_rows"))
+
+
+def nomination_state(rows: DataFrame) -> DataFrame:
     """Per (repaired swimmer, meet event): the first-typed row and the raw rows received."""
-    repaired = raw_stream.withColumn("swimmerID", normalize_id("swimmerID")).withColumn(
-        "dateNominated", normalize_date("dateNominated")
-    )
-    return repaired.groupBy(*NOMINATION_KEYS).agg(
-        F.min_by(F.struct(*NOMINATION_COLUMNS), "row_no").alias("kept"), F.count("*").alias("raw_rows")
-    )
+    return rows.groupBy(*NOMINATION_KEYS).agg(F.min_by("kept", "kept.row_no").alias("kept"), F.sum("raw_rows").alias("raw_rows"))
 
 
 def start_nomination_stream(raw_stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return start_keyed_state(nomination_state(raw_stream), root, checkpoint, available_now=available_now)
+    return start_keyed_state(repaired_nominations(raw_stream), nomination_state, root, checkpoint, available_now=available_now)
 
 
 _NOM_STATE_SCHEMA = (
@@ -55,17 +56,17 @@ _NOM_STATE_SCHEMA = (
 
 def stored_nominations(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned nominations table as kept by the stream so far."""
-    state = current_state(spark, root, NOMINATION_KEYS, _NOM_STATE_SCHEMA)
+    state = current_state(spark, root, nomination_state, _NOM_STATE_SCHEMA)
     return state.select(*[F.col("kept")[c].alias(c) for c in NOMINATION_COLUMNS])
 
 
 def compact_nominations(spark: SparkSession, root: str) -> None:
-    compact_state(spark, root, NOMINATION_KEYS, _NOM_STATE_SCHEMA)
+    compact_state(spark, root, nomination_state, _NOM_STATE_SCHEMA)
 
 
 def nomination_counts(spark: SparkSession, root: str, meet_events: DataFrame) -> DataFrame:
     """Per meet event: kept nominations, raw rows received and distinct kept swimmers (0 when none)."""
-    state = current_state(spark, root, NOMINATION_KEYS, _NOM_STATE_SCHEMA)
+    state = current_state(spark, root, nomination_state, _NOM_STATE_SCHEMA)
     per_event = state.groupBy("racemeetEventInstanceID").agg(
         F.count("*").alias("nominations"), F.sum("raw_rows").alias("raw_rows"), F.count("swimmerID").alias("swimmers")
     )
@@ -79,10 +80,13 @@ def nomination_counts(spark: SparkSession, root: str, meet_events: DataFrame) ->
 # lane results -------------------------------------------------------------------
 
 
-def lane_state(raw_stream: DataFrame) -> DataFrame:
+def occupied_lanes(raw: DataFrame) -> DataFrame:
+    return raw.where(F.col("swimmerID").isNotNull()).select(*LANE_KEYS, F.struct(*LANE_COLUMNS).alias("kept"))
+
+
+def lane_state(rows: DataFrame) -> DataFrame:
     """Per (race, swimmer) among occupied lanes: the lane with the lowest sheet position."""
-    occupied = raw_stream.where(F.col("swimmerID").isNotNull())
-    return occupied.groupBy(*LANE_KEYS).agg(F.min_by(F.struct(*LANE_COLUMNS), "row_no").alias("kept"))
+    return rows.groupBy(*LANE_KEYS).agg(F.min_by("kept", "kept.row_no").alias("kept"))
 
 
 _LANE_STATE_SCHEMA = (
@@ -94,7 +98,7 @@ _LANE_STATE_SCHEMA = (
 
 def stored_lanes(spark: SparkSession, root: str) -> DataFrame:
     """Occupied lanes as repaired so far (cleared duplicates no longer hold a swimmer, so they are absent)."""
-    state = current_state(spark, root, LANE_KEYS, _LANE_STATE_SCHEMA)
+    state = current_state(spark, root, lane_state, _LANE_STATE_SCHEMA)
     return state.select(*[F.col("kept")[c].alias(c) for c in LANE_COLUMNS])
 
 
@@ -125,7 +129,7 @@ def start_lane_stream(
         board.commit({"leaderboard": parquet_writer(current)})
 
     return start_keyed_state(
-        lane_state(raw_stream), root, checkpoint, after_batch=publish if publish_leaderboard else None, available_now=available_now
+        occupied_lanes(raw_stream), lane_state, root, checkpoint, after_batch=publish if publish_leaderboard else None, available_now=available_now
     )
 
 

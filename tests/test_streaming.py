@@ -62,3 +62,13 @@ def test_corrections_in_time_count_in_any_order(spark, tmp_path):
     got = {tuple(r) for r in live.corrected_times(season, spark, root).collect()}
     assert got == {("l1", 29.0, day(2), "applied"), ("l2", 30.5, day(4), "applied"), ("l3", 33.0, None, None)}
     assert live.corrected_times(season, spark, str(tmp_path / "nothing yet")).where("status IS NOT NULL").count() == 0
+
+
+def test_streams_keep_no_state_of_their_own(spark, tmp_path):
+    """Made-up sign-ups: each batch is stored by itself, and the checkpoint holds no second copy of all keys."""
+    schema, run = SPECS["nominations"].schema, str(tmp_path)
+    for n in (2, 1):
+        spark.createDataFrame([(f"n{n}", None, "rme01", "swmr01", n)], schema).coalesce(1).write.mode("append").parquet(f"{run}/in")
+        live.start_nomination_stream(spark.readStream.schema(schema).parquet(f"{run}/in"), f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    assert [r.row_no for r in live.stored_nominations(spark, f"{run}/out").collect()] == [1]
+    assert (tmp_path / "checkpoint" / "offsets").exists() and not (tmp_path / "checkpoint" / "state").exists()
