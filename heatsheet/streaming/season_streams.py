@@ -85,8 +85,8 @@ def occupied_lanes(raw: DataFrame) -> DataFrame:
 
 
 def lane_state(rows: DataFrame) -> DataFrame:
-    """Per (race, swimmer) among occupied lanes: the lane with the lowest sheet position."""
-    return rows.groupBy(*LANE_KEYS).agg(F.min_by("kept", "kept.row_no").alias("kept"))
+    """Per (race, swimmer) among occupied lanes: the lane with the lowest sheet position; dealt out by race, for the join to races."""
+    return rows.repartition("raceInstanceID").groupBy(*LANE_KEYS).agg(F.min_by("kept", "kept.row_no").alias("kept"))
 
 
 _LANE_STATE_SCHEMA = (
