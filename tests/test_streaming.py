@@ -72,3 +72,14 @@ def test_streams_keep_no_state_of_their_own(spark, tmp_path):
         live.start_nomination_stream(spark.readStream.schema(schema).parquet(f"{run}/in"), f"{run}/out", f"{run}/checkpoint").awaitTermination()
     assert [r.row_no for r in live.stored_nominations(spark, f"{run}/out").collect()] == [1]
     assert (tmp_path / "checkpoint" / "offsets").exists() and not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_lanes_are_replaced_without_stream_state(spark, tmp_path):
+    """Made-up lanes: a swimmer's first lane of a race arrives after the second one."""
+    season, run = build(spark, races=[race("r1", 1, 1)], lanes=[]), str(tmp_path)
+    for n in (2, 1):
+        rows = spark.createDataFrame([lane(f"l{n}", "r1", n, "swmr01", None, 30.0, n)], SPECS["race_lanes"].schema)
+        rows.coalesce(1).write.mode("append").parquet(f"{run}/in")
+        live.start_lane_stream(spark.readStream.schema(rows.schema).parquet(f"{run}/in"), season, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    assert [r.raceLaneInstanceID for r in live.stored_lanes(spark, f"{run}/out").collect()] == ["l1"]
+    assert not (tmp_path / "checkpoint" / "state").exists()
