@@ -83,3 +83,14 @@ def test_lanes_are_replaced_without_stream_state(spark, tmp_path):
         live.start_lane_stream(spark.readStream.schema(rows.schema).parquet(f"{run}/in"), season, f"{run}/out", f"{run}/checkpoint").awaitTermination()
     assert [r.raceLaneInstanceID for r in live.stored_lanes(spark, f"{run}/out").collect()] == ["l1"]
     assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_counts_add_up_over_batches_without_stream_state(spark, tmp_path):
+    """Made-up sign-ups for one event; two of them are the same swimmer's and arrive in different batches."""
+    schema, run = SPECS["nominations"].schema, str(tmp_path)
+    for batch in ([("n1", None, "rme01", "swmr1", 1), ("n2", None, "rme01", "swmr02", 2)], [("n3", None, "rme01", "swmr01", 3)], []):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(f"{run}/in")
+        live.start_nomination_stream(spark.readStream.schema(schema).parquet(f"{run}/in"), f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    events = spark.createDataFrame([("rme01",)], "racemeetEventInstanceID string")
+    assert [tuple(r) for r in live.nomination_counts(spark, f"{run}/out", events).collect()] == [("rme01", 2, 3, 2)]
+    assert not (tmp_path / "checkpoint" / "state").exists()
