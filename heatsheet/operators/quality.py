@@ -107,13 +107,17 @@ def rows_with_repeated_key(df: DataFrame, table: str, rule: str, columns: Sequen
 
     Counts come from a grouped aggregate joined back on the key; a hot key
     is split by adaptive skew-join handling rather than sorted in one task.
+    If the key is the row's own name, the counts alone tell the rows.
     """
     has_null = F.lit(False)
     for c in columns:
         has_null = has_null | F.col(c).isNull()
     keyed = df.where(~has_null)
-    dup_keys = keyed.groupBy(*columns).agg(F.count("*").alias("_n")).where(F.col("_n") > 1).drop("_n")
-    dups = keyed.join(dup_keys, list(columns), "left_semi").select(F.col(row_key).cast("string").alias("row_key"))
+    dup_keys = keyed.groupBy(*columns).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
+    if list(columns) == [row_key]:
+        dups = dup_keys.select(F.explode(F.array_repeat(F.col(row_key).cast("string"), F.col("_n").cast("int"))).alias("row_key"))
+    else:
+        dups = keyed.join(dup_keys.drop("_n"), list(columns), "left_semi").select(F.col(row_key).cast("string").alias("row_key"))
     if null_is_violation:
         dups = dups.unionByName(df.where(has_null).select(F.col(row_key).cast("string").alias("row_key")))
     return dups.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "row_key")
